@@ -61,3 +61,35 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A folder under the work root that no earlier run used."""
     return f"{work_root(spark)}/pricegrid/{name}-{uuid.uuid4().hex[:16]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Only the workbook decoder runs Python inside tasks.  A deployment that installs the package on
+    every host does not need this; otherwise a zip of the package is added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = new_work_path(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="pricegrid-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "pricegrid.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
