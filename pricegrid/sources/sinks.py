@@ -50,7 +50,7 @@ def write_wide_reports(wide: DataFrame, rank: DataFrame, key: str, columns: dict
     """
     order = rank.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("position", "label"))).alias("_order"))
     labels = F.transform(F.col("_order"), lambda o: o["label"])
-    values = F.create_map(*[x for lab, col in columns.items() for x in (F.lit(lab), F.col(col))])
+    values = F.create_map(*[x for lab, col in columns.items() for x in (F.lit(lab), F.col(f"`{col}`"))])
     header = order.select(
         key,
         F.lit(0).alias("_line_no"),
