@@ -23,10 +23,11 @@ def is_number(cell: Column | str) -> Column:
 def to_number(cell: Column | str) -> Column:
     """The cell as a double, never rounded; null for blanks and anything that is not a number.
 
-    The pattern guard comes first because a bare cast accepts ``NaN``, ``1d`` and ``Infinity``.
+    The pattern guard comes first because a bare cast accepts ``NaN``, ``1d`` and ``Infinity``;
+    the cast itself ignores the surrounding white space the pattern allows.
     """
     c = _col(cell)
-    return F.when(is_number(c), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double"))
+    return F.when(is_number(c), c.try_cast("double"))
 
 
 def normalize_code(cell: Column | str) -> Column:

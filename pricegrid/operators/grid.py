@@ -82,10 +82,11 @@ def header_columns(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS
     """
     header_row = _by_layout(layouts, "header_row")
     date_row = _by_layout(layouts, "date_row")
+    # Copies of a position are identical, so taking the max per sheet needs no de-duplication,
+    # and the window and per-sheet nesting downstream reuse this grouping's partitioning.
     heads = (
         data_sheet_rows(rows, layouts)
         .filter((F.col("row_idx") == header_row) | (F.col("row_idx") == date_row))
-        .dropDuplicates(POSITION)
         .groupBy(*SHEET)
         .agg(
             F.max(F.when(F.col("row_idx") == header_row, F.col("cells"))).alias("header_cells"),
@@ -176,24 +177,26 @@ def unpivot_cells(coded: DataFrame, months: DataFrame) -> DataFrame:
     """One row per (series row, month column) of the same sheet, with the raw index and percent text.
 
     The month map is nested per sheet, so the side joined to the rows has one row per sheet; the
-    runtime planner broadcasts it when it measures small and otherwise splits skewed sheets.
+    runtime planner broadcasts it when it measures small and otherwise splits skewed sheets.  The
+    cells are picked inside a ``transform`` before ``inline``, so the wide cell array is never
+    copied into the generated rows.
     """
     per_sheet = months.groupBy(*SHEET).agg(
         F.collect_list(F.struct("index_col", "date_month", "pct_col")).alias("months")
     )
-    df = coded.join(per_sheet, SHEET).select(
-        *POSITION, "code", "name", "cells", F.inline("months")
-    )
-    return df.select(
-        *POSITION,
-        "index_col",
-        "pct_col",
-        "code",
-        "name",
-        "date_month",
-        F.get(F.col("cells"), F.col("index_col")).alias("raw_index"),
-        F.when(F.col("pct_col").isNotNull(), F.get(F.col("cells"), F.col("pct_col"))).alias("raw_pct"),
+    cells = F.col("cells")
+    picked = F.transform(
+        F.col("months"),
+        lambda m: F.struct(
+            m["index_col"].alias("index_col"),
+            m["pct_col"].alias("pct_col"),
+            m["date_month"].alias("date_month"),
+            F.get(cells, m["index_col"]).alias("raw_index"),
+            F.when(m["pct_col"].isNotNull(), F.get(cells, m["pct_col"])).alias("raw_pct"),
+        ),
     )
+    df = coded.join(per_sheet, SHEET).select(*POSITION, "code", "name", F.inline(picked))
+    return df.select(*POSITION, "index_col", "pct_col", "code", "name", "date_month", "raw_index", "raw_pct")
 
 
 def long_panel(cells: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ class ReportFrame:
         """(key, position, label, code): first pin, ranked series, last pin; rejected keys give no rows."""
         k = self.key
         w = Window.partitionBy(k).orderBy(F.col("cpi_index").desc_nulls_last(), F.col(self.code).asc())
-        ranked = self.candidates.select(
+        # Rejected keys go first: a key that survives has at most one candidate per label, so
+        # no window partition is larger than the lookup, however many rows a release holds.
+        ranked = self.candidates.join(self.rejected_keys, k, "left_anti").select(
             k, (F.row_number().over(w) + 1).cast("int").alias("position"),
             F.col(self.label).alias("label"), F.col(self.code).alias("code"),
         )
@@ -101,7 +103,8 @@ class ReportFrame:
         last_code = F.lit(self.lookup.code_of(self.spec.last)).cast("string")
         first = counts.select(k, F.lit(1).alias("position"), F.lit(self.spec.first).alias("label"), first_code.alias("code"))
         last = counts.select(k, (n + 2).cast("int").alias("position"), F.lit(self.spec.last).alias("label"), last_code.alias("code"))
-        return first.unionByName(ranked).unionByName(last).join(self.rejected_keys, k, "left_anti")
+        pins = first.unionByName(last).join(self.rejected_keys, k, "left_anti")
+        return pins.unionByName(ranked)
 
     @cached_property
     def wide(self) -> DataFrame:
