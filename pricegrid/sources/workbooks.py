@@ -46,6 +46,7 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 _EMPTY = dict.fromkeys(_ARROW_SCHEMA.names)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _records(path: str, content: bytes | None, row_sheets: Sequence[str] | None) -> list[dict]:
@@ -67,7 +68,15 @@ def _records(path: str, content: bytes | None, row_sheets: Sequence[str] | None)
 def decode_workbooks(files: DataFrame, row_sheets: Sequence[str] | None = DATA_SHEET_NAMES) -> DataFrame:
     """Decoded record stream (``DECODED_SCHEMA``) of every file; rows only for ``row_sheets``."""
     sheets = None if row_sheets is None else tuple(row_sheets)
-    ship_package(files.sparkSession)
+    spark = files.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(64 * 1024 * 1024))
+    slots = spark.sparkContext.defaultParallelism
+    if not files.isStreaming and files.rdd.getNumPartitions() < slots:
+        # A small listing arrives in few partitions; spread its files so that each core decodes
+        # some.  Large listings already have many partitions and are left where they are.
+        files = files.repartition(slots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
