@@ -112,10 +112,17 @@ def hierarchy_orphans(division_codes: DataFrame) -> DataFrame:
     return with_parent.join(present, ["source", "parent"], "left_anti").select("source", "code", "parent")
 
 
+def filter_code_level(df: DataFrame, prefix: str, length: int, code: str = "code") -> DataFrame:
+    """One level of one branch of the code hierarchy: codes starting with ``prefix`` of ``length``
+    characters (``01`` and 4 keep ``0111`` but not ``01``, ``011``, ``01111`` or ``0999``)."""
+    return df.filter(F.col(code).startswith(prefix) & (F.length(code) == length))
+
+
 def food_series(groups_long: DataFrame, divisions_long: DataFrame, code: str = "code") -> DataFrame:
-    """Food total from the groups table plus the four-character food codes of the divisions table."""
+    """Food total from the groups table plus the four-character food codes of the divisions table,
+    appended by name with duplicates kept."""
     total = groups_long.filter(F.col(code) == FOOD_TOTAL_CODE)
-    foods = divisions_long.filter(F.col(code).startswith(FOOD_PREFIX) & (F.length(code) == FOOD_CODE_LENGTH))
+    foods = filter_code_level(divisions_long, FOOD_PREFIX, FOOD_CODE_LENGTH, code)
     return total.unionByName(foods)
 
 
