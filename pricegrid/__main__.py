@@ -19,8 +19,10 @@ def jobs() -> dict:
     out = {}
     for module in (releases, workbooks, offices):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            returns_table = sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and returns_table:
                 out[name] = fn
     return out
 
