@@ -327,6 +327,49 @@ UNION ALL SELECT 'foods', short_name_food, 'duplicate_label' FROM food_labels
 UNION ALL SELECT DISTINCT 'foods', NULL, 'null_label' FROM food_labels WHERE short_name_food IS NULL
 UNION ALL SELECT 'foods', CAST(line_no AS VARCHAR), 'duplicate_line' FROM food_labels GROUP BY 2 HAVING count(*) > 1"""
 
+RELEASE_HEALTH_SQL = f"""WITH RECURSIVE {_LONG_CTES}{_GROUP_REPORT}{_FOOD_REPORT},
+srcs AS (SELECT DISTINCT source FROM sheet_rows),
+sheets AS (
+  SELECT source, bool_or(sheet = 'cpi - by Major Groups ') AS has_groups,
+    bool_or(sheet = 'cpi - data by major division ') AS has_divisions
+  FROM pos GROUP BY source
+),
+latest AS (
+  SELECT source, max(date_month) FILTER (WHERE sheet = 'cpi - by Major Groups ') AS groups_latest,
+    max(date_month) FILTER (WHERE sheet = 'cpi - data by major division ') AS divisions_latest
+  FROM long_panel GROUP BY source
+),
+series AS (SELECT source, count(*) AS n FROM (SELECT DISTINCT source, sheet, code, name FROM long_panel) GROUP BY source),
+invalid AS (
+  SELECT source, count(*) AS n FROM (
+    SELECT c.source, c.cells[m.index_col + 1] AS raw
+    FROM coded c JOIN month_map m ON c.source = m.source AND c.sheet = m.sheet
+    UNION ALL
+    SELECT c.source, c.cells[m.pct_col + 1]
+    FROM coded c JOIN month_map m ON c.source = m.source AND c.sheet = m.sheet WHERE m.pct_col IS NOT NULL
+  ) WHERE raw IS NOT NULL AND NOT regexp_full_match(raw, '{_NUMBER}') GROUP BY source
+),
+rejected AS (
+  SELECT source, count(*) AS n FROM classified
+  WHERE index_like AND NOT accepted AND NOT consumed AND month_end IS NULL GROUP BY source
+),
+unlabelled AS (
+  SELECT source, count(*) AS n FROM (
+    SELECT DISTINCT source, code_good_service, name_good_service FROM long_groups WHERE short_name_good_service IS NULL
+    UNION ALL
+    SELECT DISTINCT source, code_food, name_food FROM long_foods WHERE short_name_food IS NULL
+  ) GROUP BY source
+),
+rejects AS (
+  SELECT source, count(*) AS n FROM (SELECT * FROM grp_rejects UNION ALL SELECT * FROM food_rejects) GROUP BY source
+)
+SELECT s.source, coalesce(h.has_groups, false) AS has_groups, coalesce(h.has_divisions, false) AS has_divisions,
+  l.groups_latest, l.divisions_latest, coalesce(se.n, 0) AS n_series, coalesce(i.n, 0) AS n_invalid_cells,
+  coalesce(r.n, 0) AS n_rejected_columns, coalesce(u.n, 0) AS n_unlabelled, coalesce(w.n, 0) AS rejected_wide
+FROM srcs s LEFT JOIN sheets h USING (source) LEFT JOIN latest l USING (source) LEFT JOIN series se USING (source)
+LEFT JOIN invalid i USING (source) LEFT JOIN rejected r USING (source) LEFT JOIN unlabelled u USING (source)
+LEFT JOIN rejects w USING (source)"""
+
 # Office feeds.
 _CLEAN_OBS = r"""clean AS (
   SELECT * REPLACE (regexp_replace(code, '\.0$', '') AS code) FROM index_obs WHERE code IS NOT NULL
@@ -449,6 +492,7 @@ ORACLE_SQL: dict[str, str] = {
     "last_twelve_months_groups": LAST_TWELVE_MONTHS_GROUPS_SQL,
     "last_twelve_months_foods": LAST_TWELVE_MONTHS_FOODS_SQL,
     "lookup_check": LOOKUP_CHECK_SQL,
+    "release_health": RELEASE_HEALTH_SQL,
     "obs_current_vintage": OBS_CURRENT_VINTAGE_SQL,
     "obs_vintage_stream": OBS_CURRENT_VINTAGE_SQL,
     "obs_revisions": OBS_REVISIONS_SQL,
