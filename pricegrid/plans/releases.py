@@ -22,6 +22,7 @@ from pricegrid.plans.panels import (
 from pricegrid.session import new_work_path
 from pricegrid.sources import tables
 from pricegrid.sources.sinks import read_csv, write_csv, write_wide_reports
+from pricegrid.sources.staging import stage
 
 DATA_SHEET_NAMES = [layout.sheet for layout in DATA_SHEETS]
 
@@ -91,9 +92,16 @@ def publish_long_foods(p: ReleasePanels, path: str) -> None:
 
 
 def publish_wide(p: ReleasePanels, report: str, path: str) -> DataFrame:
-    """Write one report per release in its rank order; returns the wide table."""
-    table = p.wide(report)
-    write_wide_reports(table, p.rank(report), "source", p.report_columns(report), path)
+    """Write one report per release in its rank order; returns the wide table.
+
+    The rejected releases, the rankings and the wide table are each written once to the work
+    folder, so the pivot, the per-release writer and the caller all read finished tables.
+    """
+    frame = p.report(report)
+    frame.rejected_keys = stage(frame.rejected_keys, f"{report}_rejected")
+    frame.rank = stage(frame.rank, f"{report}_rank")
+    table = stage(frame.wide, f"{report}_wide")
+    write_wide_reports(table, frame.rank, "source", p.report_columns(report), path)
     return table
 
 
