@@ -101,3 +101,14 @@ def test_month_scan_matches_left_to_right_recurrence(spark, header):
     candidate = [bool(r.candidate) for r in classified]
     is_pct = [bool(r.is_pct) for r in classified]
     assert [bool(r.accepted) for r in classified] == _recurrence(candidate, is_pct)
+
+
+def test_panel_does_not_depend_on_input_partitioning(spark, data_root):
+    from pricegrid.sources import tables
+
+    data_dir = str(data_root / "sf0.001")
+    rows = tables.sheet_rows(spark, data_dir)
+    base = sorted(map(tuple, ReleasePanels(rows, staged=False).panel.collect()))
+    shuffled = rows.repartition(7).sortWithinPartitions("cells")
+    again = sorted(map(tuple, ReleasePanels(shuffled, staged=False).panel.collect()))
+    assert base and base == again
