@@ -1,9 +1,10 @@
-"""A current table kept as numbered Parquet snapshots in one folder.
+"""A current table kept as Parquet partitioned by observation month.
 
-Each upsert writes snapshot ``version=N`` from snapshot ``N-1`` and the new rows; a snapshot counts
-once its writer has committed it (Spark's ``_SUCCESS`` marker).  Writing version N again from the
-same inputs gives the same rows, so replaying an upsert after a failure is harmless, which is what
-lets a streaming job use its batch id as the version.
+An upsert reads only the months that the new rows touch, merges them with the new rows, writes
+the merged months to the work folder and then replaces just those month partitions (dynamic
+partition overwrite).  Work per upsert follows the months a batch touches, not the size of the
+table.  The merge keeps the winner of old and new rows per key, so applying the same rows twice
+(a replayed streaming batch) leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -11,43 +12,50 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricegrid.sources.staging import stage
+
+PARTITION = "date_month"
 
 
 class CurrentTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
-    def _fs(self):
+    def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, ascending."""
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (below ``before`` when given), or None if there is none."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._path(versions[-1])) if versions else None
-
-    def upsert(self, new_rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], version: int | None = None) -> int:
-        """Write snapshot ``version`` (default: one past the newest) as ``merge(previous, new_rows)``."""
-        if version is None:
-            versions = self.versions()
-            version = (versions[-1] + 1) if versions else 1
-        merged = merge(self.read(before=version), new_rows)
-        merged.write.mode("overwrite").parquet(self._path(version))
-        return version
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return False
+        return any(st.getPath().getName().startswith(f"{PARTITION}=") for st in fs.listStatus(path))
+
+    def read(self) -> DataFrame | None:
+        """The table, or None before the first upsert."""
+        if not self.exists():
+            return None
+        df = self.spark.read.parquet(self.root)
+        return df.withColumn(PARTITION, F.col(PARTITION).cast("date"))
+
+    def upsert(self, new_rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the touched months by ``merge(current rows of those months, new_rows)``."""
+        # A month set is bounded by the calendar, so it is collected to prune the read.
+        months = [r[0] for r in new_rows.select(PARTITION).distinct().collect()]
+        if not months:
+            return
+        current = self.read()
+        if current is not None:
+            current = current.filter(F.col(PARTITION).isin(months))
+        merged = stage(merge(current, new_rows), "current_merge")
+        columns = [c for c in merged.columns if c != PARTITION] + [PARTITION]
+        (
+            merged.select(*columns)
+            .repartition(PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(self.root)
+        )

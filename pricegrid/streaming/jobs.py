@@ -86,11 +86,15 @@ def grow_long_groups(
 def maintain_current(
     rows: DataFrame, table: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Upsert each batch of feed rows into the current table at ``table`` (snapshot = batch id + 1)."""
+    """Upsert each batch of feed rows into the current table at ``table``.
+
+    A replayed batch merges the same rows again, which changes nothing, so the table ends equal
+    to the batch result however often the query is stopped and restarted.
+    """
     store = CurrentTable(rows.sparkSession, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, vintage.merge_current, version=batch_id + 1)
+        store.upsert(batch, vintage.merge_current)
 
     return _start(rows, handle, checkpoint, available_now, processing_time)
 

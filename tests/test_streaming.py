@@ -24,7 +24,7 @@ def test_vintage_stream_restarts(spark):
     for wave in (ROWS[:3], ROWS[3:6], ROWS[6:]):
         spark.createDataFrame(wave, INDEX_OBS_SCHEMA).write.mode("append").parquet(f"{root}/landing")
         jobs.maintain_current(jobs.obs_stream(spark, f"{root}/landing", 1), f"{root}/current", f"{root}/ckpt").awaitTermination()
-    got = sorted(tuple(r) for r in CurrentTable(spark, f"{root}/current").read().collect())
+    got = sorted(tuple(r) for r in CurrentTable(spark, f"{root}/current").read().select(*vintage.VINTAGE_COLS).collect())
     want = sorted(tuple(r) for r in vintage.merge_current(None, spark.createDataFrame(ROWS, INDEX_OBS_SCHEMA)).collect())
     assert got == want
 

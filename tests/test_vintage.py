@@ -39,8 +39,8 @@ def test_upserts_in_any_order_give_the_same_table(spark):
     store = CurrentTable(spark, new_work_path(spark, "test_current"))
     for part in (ROWS[3:], ROWS[:3]):
         store.upsert(_obs(spark, part), vintage.merge_current)
-    store.upsert(_obs(spark, ROWS[:3]), vintage.merge_current, version=2)
-    got = sorted(tuple(r) for r in store.read().collect())
+    store.upsert(_obs(spark, ROWS[:3]), vintage.merge_current)
+    got = sorted(tuple(r) for r in store.read().select(*vintage.VINTAGE_COLS).collect())
     assert got == sorted(tuple(r) for r in vintage.merge_current(None, _obs(spark, ROWS)).collect())
 
 
