@@ -78,8 +78,10 @@ def food_report(long_foods: DataFrame, lookup: series.Lookup) -> wide.ReportFram
 def obs_current_vintage(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert every feed row into a current table (a fresh one unless ``table`` names one) and return it."""
     store = CurrentTable(spark, table or new_work_path(spark, "current"))
-    store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current)
-    return store.read().select(*vintage.VINTAGE_COLS)
+    fresh = not store.exists()
+    merged = store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current)
+    result = merged if fresh and merged is not None else store.read()
+    return result.select(*vintage.VINTAGE_COLS)
 
 
 def obs_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +157,7 @@ def publish_office_tables(spark: SparkSession, data_dir: str, out: str | None =
     """
     root = out or new_work_path(spark, "office_tables")
     store = CurrentTable(spark, f"{root}/current")
-    store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current)
-    cur = store.read().select(*vintage.VINTAGE_COLS)
+    cur = store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current).select(*vintage.VINTAGE_COLS)
     groups_lookup, foods_lookup = _group_lookup(spark, data_dir), _food_lookup(spark, data_dir)
     long_g = stage(obs_long_groups_of(cur, groups_lookup), "obs_long_groups")
     long_f = stage(obs_long_foods_of(cur, foods_lookup), "obs_long_foods")

@@ -1,9 +1,9 @@
-"""A current table kept as Parquet partitioned by observation month.
+"""A current table kept as Parquet partitioned by the year of the observation month.
 
-An upsert reads only the months that the new rows touch, merges them with the new rows, writes
-the merged months to the work folder and then replaces just those month partitions (dynamic
-partition overwrite).  Work per upsert follows the months a batch touches, not the size of the
-table.  The merge keeps the winner of old and new rows per key, so applying the same rows twice
+An upsert reads only the years that the new rows touch, merges them with the new rows, writes the
+merged years to the work folder and then replaces just those year partitions (dynamic partition
+overwrite).  Work per upsert follows the years a batch touches (a feed release repeats 13 months,
+so one or two), not the size of the table.  The merge keeps the winner of old and new rows per key, so applying the same rows twice
 (a replayed streaming batch) leaves the table unchanged.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pricegrid.sources.staging import stage
 
-PARTITION = "date_month"
+PARTITION = "obs_year"
+MONTH = "date_month"
 
 
 class CurrentTable:
@@ -37,25 +38,30 @@ class CurrentTable:
         """The table, or None before the first upsert."""
         if not self.exists():
             return None
-        df = self.spark.read.parquet(self.root)
-        return df.withColumn(PARTITION, F.col(PARTITION).cast("date"))
-
-    def upsert(self, new_rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Replace the touched months by ``merge(current rows of those months, new_rows)``."""
-        # A month set is bounded by the calendar, so it is collected to prune the read.
-        months = [r[0] for r in new_rows.select(PARTITION).distinct().collect()]
-        if not months:
-            return
-        current = self.read()
-        if current is not None:
-            current = current.filter(F.col(PARTITION).isin(months))
+        return self.spark.read.parquet(self.root).drop(PARTITION)
+
+    def upsert(self, new_rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+        """Replace the touched years by ``merge(current rows of those years, new_rows)``.
+
+        Returns the merged rows of the touched years (the whole table when it was empty before),
+        read from the work folder; None when ``new_rows`` is empty.
+        """
+        # A set of years is bounded by the calendar, so it is collected to prune the read.
+        years = [r[0] for r in new_rows.select(F.year(MONTH)).distinct().collect()]
+        if not years:
+            return None
+        current = None
+        if self.exists():
+            current = self.spark.read.parquet(self.root).filter(F.col(PARTITION).isin(years)).drop(PARTITION)
         merged = stage(merge(current, new_rows), "current_merge")
-        columns = [c for c in merged.columns if c != PARTITION] + [PARTITION]
+        columns = [*merged.columns, F.year(MONTH).alias(PARTITION)]
+        # The merged rows stay hashed by key, so a year that holds most rows is still written by
+        # many tasks; each task writes one file per year it holds.
         (
             merged.select(*columns)
-            .repartition(PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.root)
         )
+        return merged
