@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions import is_number, month_end, month_start, normalize_code, to_number
 from pricegrid.layouts import DATA_SHEETS, SheetLayout
+from pricegrid.operators.skew import split_hot_join
 
 POSITION = ["source", "sheet", "row_idx"]
 SHEET = ["source", "sheet"]
@@ -177,7 +178,8 @@ def unpivot_cells(coded: DataFrame, months: DataFrame) -> DataFrame:
     """One row per (series row, month column) of the same sheet, with the raw index and percent text.
 
     The month map is nested per sheet, so the side joined to the rows has one row per sheet; the
-    runtime planner broadcasts it when it measures small and otherwise splits skewed sheets.  The
+    runtime planner broadcasts it when it measures small, and a sheet with very many rows is split
+    over several tasks (``split_hot_join``).  The
     cells are picked inside a ``transform`` before ``inline``, so the wide cell array is never
     copied into the generated rows.
     """
@@ -195,7 +197,7 @@ def unpivot_cells(coded: DataFrame, months: DataFrame) -> DataFrame:
             F.when(m["pct_col"].isNotNull(), F.get(cells, m["pct_col"])).alias("raw_pct"),
         ),
     )
-    df = coded.join(per_sheet, SHEET).select(*POSITION, "code", "name", F.inline(picked))
+    df = split_hot_join(coded, per_sheet, SHEET, spread=["row_idx"]).select(*POSITION, "code", "name", F.inline(picked))
     return df.select(*POSITION, "index_col", "pct_col", "code", "name", "date_month", "raw_index", "raw_pct")
 
 

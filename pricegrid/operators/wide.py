@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricegrid.functions import label_column_name, month_label
 from pricegrid.layouts import ReportSpec
 from pricegrid.operators.series import Lookup
+from pricegrid.operators.skew import split_hot_join
 
 
 def rows_at_latest_month(long: DataFrame, key: str) -> DataFrame:
@@ -61,7 +62,8 @@ class ReportFrame:
     def candidates(self) -> DataFrame:
         """Rows at the key's latest month whose code is not excluded."""
         latest = self.per_key.select(self.key, "_latest")
-        at_latest = self.long.join(latest, self.key).filter(F.col("date_month") == F.col("_latest"))
+        spread = [self.code, "date_month"]
+        at_latest = split_hot_join(self.long, latest, [self.key], spread).filter(F.col("date_month") == F.col("_latest"))
         return at_latest.filter(~F.col(self.code).isin(list(self.spec.exclude))).drop("_latest")
 
     @cached_property
