@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrid.layouts import DATA_SHEETS
+from pricegrid.operators.skew import split_hot_join
 from pricegrid.session import ship_package
 from pricegrid.sources import xlsx
 
@@ -123,7 +124,8 @@ def duplicates(hashes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("group_path"))
         .filter(F.col("copies") > 1)
     )
-    return hashes.join(groups, ["length", "digest"]).select("path", "group_path", "copies")
+    # One content may be uploaded very many times; such a group is spread over many tasks.
+    return split_hot_join(hashes, groups, ["length", "digest"], spread=["path"]).select("path", "group_path", "copies")
 
 
 def content_digests(files: DataFrame) -> DataFrame:
