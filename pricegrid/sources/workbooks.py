@@ -48,6 +48,8 @@ _ARROW_SCHEMA = pa.schema(
 )
 _EMPTY = dict.fromkeys(_ARROW_SCHEMA.names)
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Output batches back to the JVM hold at most this many decoded rows, even for a huge workbook.
+_ROWS_PER_BATCH = 10_000
 
 
 def _records(path: str, content: bytes | None, row_sheets: Sequence[str] | None) -> list[dict]:
@@ -84,7 +86,9 @@ def decode_workbooks(files: DataFrame, row_sheets: Sequence[str] | None = DATA_S
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
-                yield pa.RecordBatch.from_pylist(_records(path, content, sheets), schema=_ARROW_SCHEMA)
+                records = _records(path, content, sheets)
+                for start in range(0, len(records), _ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(records[start : start + _ROWS_PER_BATCH], schema=_ARROW_SCHEMA)
 
     return files.select("path", "content").mapInArrow(run, DECODED_SCHEMA)
 
