@@ -370,6 +370,17 @@ FROM srcs s LEFT JOIN sheets h USING (source) LEFT JOIN latest l USING (source)
 LEFT JOIN invalid i USING (source) LEFT JOIN rejected r USING (source) LEFT JOIN unlabelled u USING (source)
 LEFT JOIN rejects w USING (source)"""
 
+SHEET_AGREEMENT_SQL = f"""WITH RECURSIVE {_GRID_CTES},
+last AS (
+  SELECT * FROM long_panel WHERE cpi_index IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, sheet, code, date_month ORDER BY index_col DESC, row_idx DESC) = 1
+)
+SELECT g.source, g.code, g.date_month, g.cpi_index AS groups_index, d.cpi_index AS divisions_index,
+  g.cpi_index - d.cpi_index AS gap
+FROM last g JOIN last d ON g.source = d.source AND g.code = d.code AND g.date_month = d.date_month
+WHERE g.sheet = 'cpi - by Major Groups ' AND d.sheet = 'cpi - data by major division '
+  AND abs(g.cpi_index - d.cpi_index) > 0.01"""
+
 # Office feeds.
 _CLEAN_OBS = r"""clean AS (
   SELECT * REPLACE (regexp_replace(code, '\.0$', '') AS code) FROM index_obs WHERE code IS NOT NULL
@@ -493,6 +504,7 @@ ORACLE_SQL: dict[str, str] = {
     "last_twelve_months_foods": LAST_TWELVE_MONTHS_FOODS_SQL,
     "lookup_check": LOOKUP_CHECK_SQL,
     "release_health": RELEASE_HEALTH_SQL,
+    "sheet_agreement": SHEET_AGREEMENT_SQL,
     "obs_current_vintage": OBS_CURRENT_VINTAGE_SQL,
     "obs_vintage_stream": OBS_CURRENT_VINTAGE_SQL,
     "obs_revisions": OBS_REVISIONS_SQL,

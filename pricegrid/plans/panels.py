@@ -269,6 +269,29 @@ class ReleasePanels:
             )
         )
 
+    def sheet_agreement(self, max_gap: float = 0.01) -> DataFrame:
+        """Codes printed on both data sheets of a release whose index differs between them.
+
+        Per (source, sheet, code, month) the row of the greatest column and row is taken, the two
+        sheets are joined on (source, code, month), and pairs with both values present and more
+        than ``max_gap`` index points apart are listed.
+        """
+        last = series.latest_per_key(
+            self.panel.filter(F.col("cpi_index").isNotNull()),
+            ["source", "sheet", "code", "date_month"],
+            ["index_col", "row_idx"],
+        )
+        g = last.filter(F.col("sheet") == GROUPS.sheet).select(
+            "source", "code", "date_month", F.col("cpi_index").alias("groups_index")
+        )
+        d = last.filter(F.col("sheet") == DIVISIONS.sheet).select(
+            "source", "code", "date_month", F.col("cpi_index").alias("divisions_index")
+        )
+        both = g.join(d, ["source", "code", "date_month"])
+        return both.withColumn("gap", F.col("groups_index") - F.col("divisions_index")).filter(
+            F.abs(F.col("gap")) > max_gap
+        )
+
     @cached_property
     def release_health(self) -> DataFrame:
         sources = self.rows.select("source").distinct()

@@ -204,6 +204,12 @@ def pivot_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels(spark, data_dir).pivot_duplicates
 
 
+def sheet_agreement(spark: SparkSession, data_dir: str, max_gap: float = 0.01) -> DataFrame:
+    """Codes published on both data sheets of a release (all items, the major groups) whose
+    index differs between the sheets by more than ``max_gap`` points in some month."""
+    return panels(spark, data_dir).sheet_agreement(max_gap)
+
+
 def release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     p = ReleasePanels(
         tables.sheet_rows(spark, data_dir), tables.group_labels(spark, data_dir), tables.food_labels(spark, data_dir)
