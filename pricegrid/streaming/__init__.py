@@ -1,7 +1,8 @@
 """Incremental jobs on Structured Streaming.
 
 Each job reads a stream of arriving files or feed rows and hands every micro-batch to
-``foreachBatch``.  Progress lives in the query's checkpoint, and every batch writes only outputs
-named by its batch id, so a batch replayed after a failure overwrites exactly what it wrote before:
-a restart neither skips nor repeats input.
+``foreachBatch``.  Progress lives in the query's checkpoint.  Appending jobs write each batch as the
+partition named by its batch id, so a batch replayed after a failure overwrites exactly what it
+wrote before; the current-vintage job merges with a winner-takes-all rule, so merging a batch
+twice changes nothing.  Either way a restart neither skips nor repeats input.
 """
