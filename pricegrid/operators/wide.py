@@ -117,9 +117,15 @@ class ReportFrame:
         k = self.key
         labels = report_labels(self.spec, self.lookup)
         listed = self.rank.select(k, F.col("label").alias(self.label), F.lit(True).alias("_listed"))
-        rows = self.long.select(k, "date_month", self.label, "cpi_index").join(
-            self.rejected_keys, k, "left_anti"
-        ).join(listed, [k, self.label], "left")
+        # Every key has a status row, so an inner join keeps all rows of accepted keys; a key with
+        # very many rows is spread over many tasks on the way.
+        status = self.per_key.select(k).join(
+            self.rejected_keys.withColumn("_rejected", F.lit(True)), k, "left"
+        )
+        rows = split_hot_join(
+            self.long.select(k, "date_month", self.label, self.code, "cpi_index"), status, [k], [self.code, "date_month"]
+        ).filter(F.col("_rejected").isNull()).drop("_rejected", self.code)
+        rows = rows.join(listed, [k, self.label], "left")
         rows = rows.withColumn("_col", F.when(F.col("_listed"), F.col(self.label)))
         wide = rows.groupBy(k, "date_month").pivot("_col", labels).agg(F.first("cpi_index"))
         return wide.select(
