@@ -63,7 +63,7 @@ def measure(docs: DataFrame, telling: frozenset[bytes] = frozenset()) -> DataFra
             doc_id, lang, len(words), int(np.count_nonzero((letters & 0xC0) != 0x80)),
             len(text) - len(text.translate(None, _SYMBOLS)), len(lines) - len(set(lines)), _repeated_words(words),
             len(text) - len(text.translate(None, _CAPITALS)), sum(map(shared.value.__contains__, words)),
-        )
+        )
 
     return map_rows(docs.select("doc_id", "lang", F.col("text").cast("binary")), row, MEASURES)
 
@@ -80,7 +80,7 @@ def _shares() -> list:
         F.least(F.lit(1.0), F.col("n_symbols") * 5 / chars), F.least(F.lit(1.0), F.col("n_dup_lines") * 20 / words),
         F.col("n_repeat_words") / words, F.least(F.lit(1.0), F.col("n_capitals") * 2 / chars),
         F.least(F.lit(1.0), F.col("n_telling") / 2),
-    ]
+    ]
 
 
 def verdicts_of_labels(labels: DataFrame) -> DataFrame:
