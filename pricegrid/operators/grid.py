@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions import is_number, month_end, month_start, normalize_code, to_number
 from pricegrid.layouts import DATA_SHEETS, SheetLayout
-from pricegrid.operators.skew import split_hot_join
+from pricegrid.operators.skew import spread_join
 
 POSITION = ["source", "sheet", "row_idx"]
 SHEET = ["source", "sheet"]
+# White space of any script, no-break spaces and separator controls included.
+_SPACE_AROUND = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def _by_layout(layouts: Sequence[SheetLayout], attr: str) -> Column:
@@ -52,16 +54,20 @@ def data_sheet_rows(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEET
     return rows.filter(F.col("sheet").isin([layout.sheet for layout in layouts]))
 
 
+def series_rows(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS) -> DataFrame:
+    """Rows of the data sheets at or after the first data row that have a code, copies included."""
+    return data_sheet_rows(rows, layouts).filter(
+        (F.col("row_idx") >= _by_layout(layouts, "data_row")) & _cell(layouts, "code_col").isNotNull()
+    )
+
+
 def coded_rows(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS, keep_cells: bool = False) -> DataFrame:
     """Series rows of each data sheet: one per position at or after the first data row with a code.
 
     ``code`` is the code cell with one trailing ``.0`` removed, ``name`` the name cell as stored.
     Notes and blank rows without a code are dropped; a footnote in the code column stays.
     """
-    df = data_sheet_rows(rows, layouts).filter(
-        (F.col("row_idx") >= _by_layout(layouts, "data_row")) & _cell(layouts, "code_col").isNotNull()
-    )
-    df = collapse_copies(df)
+    df = series_rows(rows, layouts)
     cols = [
         "source",
         "sheet",
@@ -70,8 +76,13 @@ def coded_rows(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS, ke
         _cell(layouts, "name_col").alias("name"),
     ]
     if keep_cells:
-        cols.append("cells")
-    return df.select(*cols)
+        return collapse_copies(df).select(*cols, "cells")
+    return collapse_copies(df.select(*cols))
+
+
+def series_codes(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS) -> DataFrame:
+    """Sheet and code of every series row, copies included."""
+    return series_rows(rows, layouts).select(*SHEET, normalize_code(_cell(layouts, "code_col")).alias("code"))
 
 
 def header_columns(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS) -> DataFrame:
@@ -100,7 +111,7 @@ def header_columns(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS
     cols = heads.select(*SHEET, "header_cells", "date_cells", F.explode(F.when(last >= first, F.sequence(first, last))).alias("col"))
     header = F.get(F.col("header_cells"), F.col("col"))
     date_cell = F.get(F.col("date_cells"), F.col("col"))
-    stripped = F.lower(F.regexp_replace(header, r"^\s+|\s+$", ""))
+    stripped = F.lower(F.regexp_replace(header, _SPACE_AROUND, ""))
     return cols.select(
         *SHEET,
         F.col("col").cast("int").alias("col"),
@@ -178,9 +189,8 @@ def unpivot_cells(coded: DataFrame, months: DataFrame) -> DataFrame:
     """One row per (series row, month column) of the same sheet, with the raw index and percent text.
 
     The month map is nested per sheet, so the side joined to the rows has one row per sheet; the
-    runtime planner broadcasts it when it measures small, and a sheet with very many rows is split
-    over several tasks (``split_hot_join``).  The
-    cells are picked inside a ``transform`` before ``inline``, so the wide cell array is never
+    runtime planner broadcasts it when it measures small, and a sheet's rows are spread over
+    several tasks (``spread_join``).  The cells are picked inside a ``transform`` before ``inline``, so the wide cell array is never
     copied into the generated rows.
     """
     per_sheet = months.groupBy(*SHEET).agg(
@@ -197,7 +207,7 @@ def unpivot_cells(coded: DataFrame, months: DataFrame) -> DataFrame:
             F.when(m["pct_col"].isNotNull(), F.get(cells, m["pct_col"])).alias("raw_pct"),
         ),
     )
-    df = split_hot_join(coded, per_sheet, SHEET, spread=["row_idx"]).select(*POSITION, "code", "name", F.inline(picked))
+    df = spread_join(coded, per_sheet, SHEET, spread=["row_idx"]).select(*POSITION, "code", "name", F.inline(picked))
     return df.select(*POSITION, "index_col", "pct_col", "code", "name", "date_month", "raw_index", "raw_pct")
 
 

@@ -4,68 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegrid.layouts import FOOD_CODE_LENGTH, FOOD_PREFIX, FOOD_TOTAL_CODE
 
-# A label lookup is a dimension table; beyond this many rows it is not treated as one, so it is
-# neither broadcast nor collected for report columns.
-MAX_LOOKUP_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Lookup:
-    """A validated label lookup: ``rows`` are (code, name, label, line_no) in line order."""
+    """A validated label lookup."""
 
     df: DataFrame
     code: str
     name: str
     label: str
-    rows: tuple[tuple[str, str, str, int], ...]
 
-    @property
-    def labels_in_order(self) -> list[str]:
-        return [r[2] for r in self.rows]
+    @cached_property
+    def rows(self) -> tuple[tuple[str, str, str, int], ...]:
+        """(code, name, label, line_no) in line order.
+
+        Only wide reports collect these, where every label is an output column.
+        """
+        rows = map(tuple, self.df.select(self.code, self.name, self.label, "line_no").collect())
+        return tuple(sorted(rows, key=lambda r: (r[3] is None, r[3])))
 
     def code_of(self, label: str) -> str | None:
         return next((r[0] for r in self.rows if r[2] == label), None)
 
 
-def load_lookup(df: DataFrame, code: str, name: str, label: str, order: str = "line_no", strict: bool = True) -> Lookup:
-    """Collect a lookup after proving it small; with ``strict``, labels must be unique and non-null.
+def load_lookup(df: DataFrame, code: str, name: str, label: str) -> Lookup:
+    """A lookup whose codes and labels are proved unique and whose labels are not null.
 
-    Unique, non-null labels are what lets them serve as report columns and display order.
+    That is what lets labels serve as report columns and display order.
     """
-    rows = df.select(code, name, label, order).limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"label lookup has more than {MAX_LOOKUP_ROWS} rows")
-    rows = sorted((tuple(r) for r in rows), key=lambda r: (r[3] is None, r[3]))
-    if strict:
-        labels = [r[2] for r in rows]
-        if any(lab is None for lab in labels):
-            raise ValueError(f"label lookup has a null {label}")
-        if len(set(labels)) != len(labels):
-            raise ValueError(f"label lookup repeats a {label}")
-        codes = [r[0] for r in rows]
-        if len(set(codes)) != len(codes):
-            raise ValueError(f"label lookup repeats a {code}")
-    return Lookup(df, code, name, label, tuple(rows))
+    n, labelled, labels, coded, codes = df.agg(
+        F.count("*"), F.count(label), F.countDistinct(label), F.count(code), F.countDistinct(code)
+    ).first()
+    if labelled < n:
+        raise ValueError(f"label lookup has a null {label}")
+    if labels < n:
+        raise ValueError(f"label lookup repeats a {label}")
+    if codes < coded or coded < n - 1:
+        raise ValueError(f"label lookup repeats a {code}")
+    return Lookup(df, code, name, label)
 
 
 def attach_labels(facts: DataFrame, lookup: Lookup, order_as: str | None = None, on: tuple[str, str] = ("code", "name")) -> DataFrame:
     """Left join of facts to the lookup on code and name together, exactly; unmatched rows keep nulls.
 
     Case, white space and spelling are part of the key, so a name that differs only by a trailing
-    space gets no label.  The lookup has a proven size bound, so it is broadcast.
+    space gets no label.
     """
     cols = [F.col(lookup.code).alias("_lk_code"), F.col(lookup.name).alias("_lk_name"), F.col(lookup.label)]
     if order_as:
         cols.append(F.col("line_no").alias(order_as))
-    small = F.broadcast(lookup.df.select(*cols))
-    cond = (facts[on[0]] == small["_lk_code"]) & (facts[on[1]] == small["_lk_name"])
-    return facts.join(small, cond, "left").drop("_lk_code", "_lk_name")
+    labels = lookup.df.select(*cols)
+    cond = (facts[on[0]] == labels["_lk_code"]) & (facts[on[1]] == labels["_lk_name"])
+    return facts.join(labels, cond, "left").drop("_lk_code", "_lk_name")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -1,15 +1,9 @@
-"""Joins that split hot keys.
+"""Joins that spread every key over several tasks.
 
 A release may hold a large share of all rows (a consolidated workbook of locality series), so a
-join keyed by release or sheet could send that share to one task.  ``split_hot_join`` finds the
-keys of the large side holding more than ``threshold`` rows, spreads their rows over ``parts``
-sub-keys and copies the matching small-side rows to every sub-key; other keys join as usual.
-Results are the same as a plain inner join.
-
-The hot keys are found inside the plan (a map-side combined count), and at most
-``MAX_HOT_KEYS`` of them are listed, which bounds the broadcast list; since every listed key holds
-more than ``threshold`` rows, the list is complete for inputs below ``MAX_HOT_KEYS * threshold``
-rows, and any further hot key is still split at runtime by adaptive skew-join handling.
+join keyed by release or sheet could send that share to one task.  ``spread_join`` gives each row of
+the large side one of ``PARTS`` sub-keys and copies the small side to all of them.  The small side
+has one row per sheet or release, so its copies cost little, and every key is treated alike.
 """
 
 from __future__ import annotations
@@ -19,37 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 2_000_000
-PARTS = 64
-MAX_HOT_KEYS = 10_000
+PARTS = 16
 
 
-def split_hot_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    spread: Sequence[str | Column],
-    threshold: int = HOT_ROWS,
-    parts: int = PARTS,
+def spread_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], spread: Sequence[str | Column], parts: int = PARTS
 ) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``keys``; rows of hot keys are spread by ``spread``."""
-    keys = list(keys)
-    hot = (
-        big.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > threshold)
-        .select(*keys)
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_hot", F.lit(True))
-    )
-    hot = F.broadcast(hot)
-    spread_cols = [F.col(c) if isinstance(c, str) else c for c in spread]
-    big_parts = big.join(hot, keys, "left").withColumn(
-        "_part", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread_cols), F.lit(parts))).otherwise(F.lit(0))
-    )
-    small_parts = small.join(hot, keys, "left").withColumn(
-        "_part",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    joined = big_parts.drop("_hot").join(small_parts.drop("_hot"), [*keys, "_part"])
-    return joined.drop("_part")
+    """Inner join of ``big`` and ``small`` on ``keys``; rows of a key are spread by ``spread``."""
+    part = F.pmod(F.xxhash64(*spread), F.lit(parts)).cast("int")
+    copies = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return big.withColumn("_part", part).join(copies, [*keys, "_part"]).drop("_part")

@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 from pricegrid.functions import label_column_name, month_label
 from pricegrid.layouts import ReportSpec
 from pricegrid.operators.series import Lookup
-from pricegrid.operators.skew import split_hot_join
-
-
-def rows_at_latest_month(long: DataFrame, key: str) -> DataFrame:
-    """Rows at the greatest month of their key, taken over all of the key's rows."""
-    latest = long.groupBy(key).agg(F.max("date_month").alias("_latest"))
-    return long.join(latest, key).filter(F.col("date_month") == F.col("_latest")).drop("_latest")
+from pricegrid.operators.skew import spread_join
 
 
 def report_labels(spec: ReportSpec, lookup: Lookup) -> list[str]:
@@ -63,7 +57,7 @@ class ReportFrame:
         """Rows at the key's latest month whose code is not excluded."""
         latest = self.per_key.select(self.key, "_latest")
         spread = [self.code, "date_month"]
-        at_latest = split_hot_join(self.long, latest, [self.key], spread).filter(F.col("date_month") == F.col("_latest"))
+        at_latest = spread_join(self.long, latest, [self.key], spread).filter(F.col("date_month") == F.col("_latest"))
         return at_latest.filter(~F.col(self.code).isin(list(self.spec.exclude))).drop("_latest")
 
     @cached_property
@@ -95,7 +89,8 @@ class ReportFrame:
         w = Window.partitionBy(k).orderBy(F.col("cpi_index").desc_nulls_last(), F.col(self.code).asc())
         # Rejected keys go first: a key that survives has at most one candidate per label, so
         # no window partition is larger than the lookup, however many rows a release holds.
-        ranked = self.candidates.join(self.rejected_keys, k, "left_anti").select(
+        accepted = self.per_key.select(k).join(self.rejected_keys, k, "left_anti")
+        ranked = spread_join(self.candidates, accepted, [k], [self.code]).select(
             k, (F.row_number().over(w) + 1).cast("int").alias("position"),
             F.col(self.label).alias("label"), F.col(self.code).alias("code"),
         )
@@ -122,7 +117,7 @@ class ReportFrame:
         status = self.per_key.select(k).join(
             self.rejected_keys.withColumn("_rejected", F.lit(True)), k, "left"
         )
-        rows = split_hot_join(
+        rows = spread_join(
             self.long.select(k, "date_month", self.label, self.code, "cpi_index"), status, [k], [self.code, "date_month"]
         ).filter(F.col("_rejected").isNull()).drop("_rejected", self.code)
         rows = rows.join(listed, [k, self.label], "left")

@@ -11,23 +11,9 @@ from pricegrid.operators import series, vintage, wide
 from pricegrid.session import new_work_path
 from pricegrid.sources import tables
 from pricegrid.sources.current_table import CurrentTable
-from pricegrid.sources.sinks import read_csv, write_csv, write_wide_reports
+from pricegrid.sources.sinks import write_csv, write_wide_reports
 from pricegrid.sources.staging import stage
 
-OBS_LONG_GROUPS_COLS = [
-    "office", "code_good_service", "name_good_service", "short_name_good_service", "label_order",
-    "date_month", "cpi_index", "pct_change",
-]
-OBS_LONG_GROUPS_SCHEMA = (
-    "office string, code_good_service string, name_good_service string, short_name_good_service string, "
-    "label_order int, date_month date, cpi_index double, pct_change double"
-)
-OBS_LONG_FOODS_COLS = ["office", "panel", "name_food", "short_name_food", "code_food", "date_month", "cpi_index", "pct_change"]
-CURRENT_SCHEMA = (
-    "office string, panel string, code string, name string, date_month date, release_month date, "
-    "received_at timestamp_ntz, cpi_index double, pct_change double"
-)
-
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current vintage of every observation, computed from all feed rows."""
@@ -78,10 +64,16 @@ def food_report(long_foods: DataFrame, lookup: series.Lookup) -> wide.ReportFram
 def obs_current_vintage(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert every feed row into a current table (a fresh one unless ``table`` names one) and return it."""
     store = CurrentTable(spark, table or new_work_path(spark, "current"))
-    fresh = not store.exists()
-    merged = store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current)
-    result = merged if fresh and merged is not None else store.read()
-    return result.select(*vintage.VINTAGE_COLS)
+    store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current)
+    return read_current(store)
+
+
+def read_current(store: CurrentTable) -> DataFrame:
+    """Rows of a current table; none before its first upsert."""
+    rows = store.read()
+    if rows is None:
+        rows = vintage.merge_current(None, store.spark.createDataFrame([], tables.INDEX_OBS_SCHEMA))
+    return rows.select(*vintage.VINTAGE_COLS)
 
 
 def obs_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +97,12 @@ def obs_release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def obs_long_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Current groups panel of every office, labelled; written as CSV in display order and read back."""
+    """Current groups panel of every office, labelled; also written as CSV in display order."""
     path = out or new_work_path(spark, "obs_long_groups")
     long = obs_long_groups_of(current(spark, data_dir), _group_lookup(spark, data_dir))
+    long = stage(long, "obs_long_groups")
     write_csv(long, path, ["office", F.col("label_order").asc_nulls_last(), "date_month", "code_good_service", "name_good_service"])
-    return read_csv(spark, path, OBS_LONG_GROUPS_SCHEMA)
+    return long
 
 
 def obs_long_foods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +150,8 @@ def publish_office_tables(spark: SparkSession, data_dir: str, out: str | None =
     """
     root = out or new_work_path(spark, "office_tables")
     store = CurrentTable(spark, f"{root}/current")
-    cur = store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current).select(*vintage.VINTAGE_COLS)
+    store.upsert(tables.index_obs(spark, data_dir), vintage.merge_current)
+    cur = read_current(store)
     groups_lookup, foods_lookup = _group_lookup(spark, data_dir), _food_lookup(spark, data_dir)
     long_g = stage(obs_long_groups_of(cur, groups_lookup), "obs_long_groups")
     long_f = stage(obs_long_foods_of(cur, foods_lookup), "obs_long_foods")

@@ -30,18 +30,10 @@ LONG_FOODS_COLS = [
     "source", "sheet", "row_idx", "index_col", "name_food", "short_name_food", "code_food", "date_month",
     "cpi_index", "pct_change",
 ]
-LONG_DIVISIONS_SCHEMA = (
-    "source string, row_idx int, index_col int, code_good_service string, name_good_service string, "
-    "date_month date, cpi_index double, pct_change double"
-)
 LONG_GROUPS_SCHEMA = (
     "source string, row_idx int, index_col int, code_good_service string, name_good_service string, "
     "short_name_good_service string, label_order int, date_month date, cpi_index double, pct_change double"
 )
-LONG_FOODS_SCHEMA = (
-    "source string, sheet string, row_idx int, index_col int, name_food string, short_name_food string, "
-    "code_food string, date_month date, cpi_index double, pct_change double"
-)
 
 
 class ReleasePanels:
@@ -206,7 +198,7 @@ class ReleasePanels:
         A sheet's long rows cover every month of its month map, so both come from the small
         month map; the series rows only decide which sheets qualify.
         """
-        with_rows = self.coded.select("source", "sheet").distinct()
+        with_rows = grid.series_rows(self.rows).select("source", "sheet").distinct()
         per_sheet = self.months.groupBy("source", "sheet").agg(
             F.max("date_month").alias("latest_month"), F.countDistinct("date_month").alias("n_months")
         )
@@ -240,7 +232,7 @@ class ReleasePanels:
 
     @cached_property
     def division_codes(self) -> DataFrame:
-        return self.coded.filter(F.col("sheet") == DIVISIONS.sheet).select("source", "code")
+        return grid.series_codes(self.rows).filter(F.col("sheet") == DIVISIONS.sheet).select("source", "code")
 
     @cached_property
     def invalid_value_cells(self) -> DataFrame:

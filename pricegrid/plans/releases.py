@@ -13,25 +13,26 @@ from pyspark.sql import functions as F
 from pricegrid.layouts import DATA_SHEETS
 from pricegrid.operators import grid, series, wide
 from pricegrid.plans.panels import (
-    LONG_DIVISIONS_SCHEMA,
-    LONG_FOODS_SCHEMA,
-    LONG_GROUPS_SCHEMA,
     ReleasePanels,
     lookup_check as _lookup_check,
 )
 from pricegrid.session import new_work_path
 from pricegrid.sources import tables
-from pricegrid.sources.sinks import read_csv, write_csv, write_wide_reports
+from pricegrid.sources.lookups import read_lookup_csv
+from pricegrid.sources.sinks import write_csv, write_wide_reports
 from pricegrid.sources.staging import stage
 
 DATA_SHEET_NAMES = [layout.sheet for layout in DATA_SHEETS]
 
 
-def panels(spark: SparkSession, data_dir: str) -> ReleasePanels:
+def panels(spark: SparkSession, data_dir: str, group_csv: str | None = None, food_csv: str | None = None) -> ReleasePanels:
+    """Release tables over the data folder; label lookups may come from CSV files instead."""
+    groups = ["code_good_service", "name_good_service", "short_name_good_service"]
+    foods = ["code_food", "name_food", "short_name_food"]
     return ReleasePanels(
         tables.sheet_rows(spark, data_dir, DATA_SHEET_NAMES),
-        tables.group_labels(spark, data_dir),
-        tables.food_labels(spark, data_dir),
+        read_lookup_csv(spark, group_csv, groups) if group_csv else tables.group_labels(spark, data_dir),
+        read_lookup_csv(spark, food_csv, foods) if food_csv else tables.food_labels(spark, data_dir),
     )
 
 
@@ -78,17 +79,24 @@ def grid_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # published long tables -------------------------------------------------------------------------
-def publish_long_divisions(p: ReleasePanels, path: str) -> None:
-    write_csv(p.long_divisions, path, ["source", "code_good_service", "date_month", "index_col", "row_idx"])
+def _published(table: DataFrame, path: str, order: list) -> DataFrame:
+    """Write a table as ordered CSV and return its rows as they were before they became text."""
+    table = stage(table, "published")
+    write_csv(table, path, order)
+    return table
+
+
+def publish_long_divisions(p: ReleasePanels, path: str) -> DataFrame:
+    return _published(p.long_divisions, path, ["source", "code_good_service", "date_month", "index_col", "row_idx"])
 
 
-def publish_long_groups(p: ReleasePanels, path: str) -> None:
+def publish_long_groups(p: ReleasePanels, path: str) -> DataFrame:
     order = ["source", F.col("label_order").asc_nulls_last(), "date_month", "code_good_service", "row_idx", "index_col"]
-    write_csv(p.long_groups, path, order)
+    return _published(p.long_groups, path, order)
 
 
-def publish_long_foods(p: ReleasePanels, path: str) -> None:
-    write_csv(p.long_foods, path, ["source", "code_food", "date_month", "sheet", "row_idx", "index_col"])
+def publish_long_foods(p: ReleasePanels, path: str) -> DataFrame:
+    return _published(p.long_foods, path, ["source", "code_food", "date_month", "sheet", "row_idx", "index_col"])
 
 
 def publish_wide(p: ReleasePanels, report: str, path: str) -> DataFrame:
@@ -106,24 +114,18 @@ def publish_wide(p: ReleasePanels, report: str, path: str) -> DataFrame:
 
 
 def long_divisions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The divisions sheet of every release as a long table, written as CSV and read back."""
-    path = out or new_work_path(spark, "long_divisions")
-    publish_long_divisions(panels(spark, data_dir), path)
-    return read_csv(spark, path, LONG_DIVISIONS_SCHEMA)
+    """The divisions sheet of every release as a long table, also written as CSV."""
+    return publish_long_divisions(panels(spark, data_dir), out or new_work_path(spark, "long_divisions"))
 
 
-def long_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The groups sheet of every release, labelled and in display order, written as CSV and read back."""
-    path = out or new_work_path(spark, "long_groups")
-    publish_long_groups(panels(spark, data_dir), path)
-    return read_csv(spark, path, LONG_GROUPS_SCHEMA)
+def long_groups(spark: SparkSession, data_dir: str, out: str | None = None, labels: str | None = None) -> DataFrame:
+    """The groups sheet of every release, labelled and in display order, also written as CSV."""
+    return publish_long_groups(panels(spark, data_dir, group_csv=labels), out or new_work_path(spark, "long_groups"))
 
 
-def long_foods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Food total plus four-character food series of every release, written as CSV and read back."""
-    path = out or new_work_path(spark, "long_foods")
-    publish_long_foods(panels(spark, data_dir), path)
-    return read_csv(spark, path, LONG_FOODS_SCHEMA)
+def long_foods(spark: SparkSession, data_dir: str, out: str | None = None, labels: str | None = None) -> DataFrame:
+    """Food total plus four-character food series of every release, also written as CSV."""
+    return publish_long_foods(panels(spark, data_dir, food_csv=labels), out or new_work_path(spark, "long_foods"))
 
 
 def wide_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

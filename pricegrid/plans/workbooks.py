@@ -3,14 +3,13 @@ published tables computed straight from the decoded sheets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricegrid.plans import releases
-from pricegrid.plans.panels import LONG_DIVISIONS_SCHEMA, LONG_FOODS_SCHEMA, LONG_GROUPS_SCHEMA, ReleasePanels
+from pricegrid.plans.panels import ReleasePanels
 from pricegrid.session import new_work_path
 from pricegrid.sources import tables, workbooks
-from pricegrid.sources.sinks import read_csv
 from pricegrid.sources.staging import stage
 
 
@@ -42,20 +41,17 @@ def workbook_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_long_divisions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     path = out or new_work_path(spark, "release_long_divisions")
-    releases.publish_long_divisions(decoded_panels(spark, data_dir), path)
-    return read_csv(spark, path, LONG_DIVISIONS_SCHEMA)
+    return releases.publish_long_divisions(decoded_panels(spark, data_dir), path)
 
 
 def release_long_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     path = out or new_work_path(spark, "release_long_groups")
-    releases.publish_long_groups(decoded_panels(spark, data_dir), path)
-    return read_csv(spark, path, LONG_GROUPS_SCHEMA)
+    return releases.publish_long_groups(decoded_panels(spark, data_dir), path)
 
 
 def release_long_foods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     path = out or new_work_path(spark, "release_long_foods")
-    releases.publish_long_foods(decoded_panels(spark, data_dir), path)
-    return read_csv(spark, path, LONG_FOODS_SCHEMA)
+    return releases.publish_long_foods(decoded_panels(spark, data_dir), path)
 
 
 def _release_wide(spark: SparkSession, data_dir: str, report: str, out: str | None) -> DataFrame:
@@ -87,16 +83,16 @@ def publish_release_tables(spark: SparkSession, data_dir: str, out: str | None =
     workbooks.quarantine(decoded).write.mode("overwrite").parquet(f"{root}/quarantine")
     p = decoded_panels(spark, data_dir, decoded)
     p.panel = stage(p.panel, "release_panel")
-    releases.publish_long_divisions(p, f"{root}/long_divisions")
-    releases.publish_long_groups(p, f"{root}/long_groups")
-    releases.publish_long_foods(p, f"{root}/long_foods")
+    long_divisions = releases.publish_long_divisions(p, f"{root}/long_divisions")
+    long_groups = releases.publish_long_groups(p, f"{root}/long_groups")
+    long_foods = releases.publish_long_foods(p, f"{root}/long_foods")
     p.all_rejects.write.mode("overwrite").parquet(f"{root}/wide_rejects")
     wide_g = stage(releases.publish_wide(p, "groups", f"{root}/wide_groups"), "release_wide_groups")
     wide_f = stage(releases.publish_wide(p, "foods", f"{root}/wide_foods"), "release_wide_foods")
     parts = [
-        ("long_divisions", read_csv(spark, f"{root}/long_divisions", LONG_DIVISIONS_SCHEMA)),
-        ("long_groups", read_csv(spark, f"{root}/long_groups", LONG_GROUPS_SCHEMA)),
-        ("long_foods", read_csv(spark, f"{root}/long_foods", LONG_FOODS_SCHEMA)),
+        ("long_divisions", long_divisions),
+        ("long_groups", long_groups),
+        ("long_foods", long_foods),
         ("wide_groups", wide_g),
         ("wide_foods", wide_f),
         ("quarantine", spark.read.parquet(f"{root}/quarantine")),
@@ -106,3 +102,29 @@ def publish_release_tables(spark: SparkSession, data_dir: str, out: str | None =
         part = df.groupBy().count().select(F.lit(name).alias("table"), F.lit(root).alias("path"), F.col("count").alias("rows"))
         out_df = part if out_df is None else out_df.unionByName(part)
     return out_df
+
+
+def release_diff(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How each series' index for a month changed from one release of an office to the next that prints it.
+
+    Of several files for a release the newest readable one counts.  Unreadable files and missing sheets are
+    recorded under ``out``.
+    """
+    files = tables.read_table(spark, data_dir, "office_workbooks")
+    decoded = stage(workbooks.decode_workbooks(files), "decoded_workbooks")
+    workbooks.quarantine(decoded).write.parquet(f"{out or new_work_path(spark, 'release_diff')}/quarantine")
+    readable = decoded.filter(F.col("kind") == "book").select("path")
+    newest = F.max_by("path", F.struct("modification_time", "path")).alias("source")
+    newest_files = files.select("path", "modification_time", "office", "release_month").join(readable, "path", "left_semi")
+    newest_files = newest_files.groupBy("office", "release_month").agg(newest)
+    panel = ReleasePanels(workbooks.sheet_rows(decoded)).panel.join(newest_files, "source")
+    series = ["office", "sheet", "code", "name", "date_month"]
+    index = F.max_by("cpi_index", F.struct("index_col", "row_idx")).alias("cpi_index")
+    printed = panel.groupBy(*series, "release_month").agg(index)
+    earlier = Window.partitionBy(*series).orderBy("release_month")
+    printed = printed.withColumn("prev_release", F.lag("release_month").over(earlier)).withColumn(
+        "prev_index", F.lag("cpi_index").over(earlier)
+    )
+    return printed.filter(F.col("prev_release").isNotNull()).select(
+        *series, "release_month", "prev_release", "prev_index", "cpi_index", (F.col("cpi_index") - F.col("prev_index")).alias("change")
+    )

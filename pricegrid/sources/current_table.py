@@ -1,67 +1,72 @@
-"""A current table kept as Parquet partitioned by the year of the observation month.
+"""A current table kept as one folder of Parquet files per year of the observation month.
 
-An upsert reads only the years that the new rows touch, merges them with the new rows, writes the
-merged years to the work folder and then replaces just those year partitions (dynamic partition
-overwrite).  Work per upsert follows the years a batch touches (a feed release repeats 13 months,
-so one or two), not the size of the table.  The merge keeps the winner of old and new rows per key, so applying the same rows twice
-(a replayed streaming batch) leaves the table unchanged.
+An upsert reads only the years that the new rows touch and writes the merged years to a new folder.  A
+manifest, written last, then names the folder of every year.  Readers follow the newest complete manifest, so an upsert that stops
+midway changes nothing, and repeating it (a replayed streaming batch) gives the same table.
+Work per upsert follows the years a batch touches (a feed release repeats 13 months, so one or two).
+Folders of replaced years stay until the owner of the table deletes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegrid.sources.staging import stage
-
 PARTITION = "obs_year"
 MONTH = "date_month"
+# Files per year: enough for a year that holds most rows to be written by many tasks.
+BUCKETS = 16
 
 
 class CurrentTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
 
-    def exists(self) -> bool:
+    def _manifests(self) -> list[int]:
+        """Numbers of the complete manifests."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifests")
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return False
-        return any(st.getPath().getName().startswith(f"{PARTITION}=") for st in fs.listStatus(path))
+            return []
+        done = lambda folder: fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+        return sorted(int(st.getPath().getName()) for st in fs.listStatus(path) if done(st.getPath()))
+
+    def folders(self) -> dict[int, str]:
+        """The folder of each year; a set of years is bounded by the calendar."""
+        numbers = self._manifests()
+        if not numbers:
+            return {}
+        rows = self.spark.read.schema("year int, folder string").json(f"{self.root}/manifests/{numbers[-1]}")
+        return {r.year: r.folder for r in rows.collect()}
+
+    def read(self, years: list[int] | None = None) -> DataFrame | None:
+        """The table or some of its years, or None if it holds none of them."""
+        found = [f"{self.root}/{folder}" for year, folder in self.folders().items() if years is None or year in years]
+        return self.spark.read.parquet(*found) if found else None
 
-    def read(self) -> DataFrame | None:
-        """The table, or None before the first upsert."""
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.root).drop(PARTITION)
+    def write_years(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows to a new folder and return the folder of each year; readers do not see them yet."""
+        folder = f"data/{uuid.uuid4().hex}"
+        bucket = F.pmod(F.xxhash64(*(c for c in rows.columns if c != MONTH)), F.lit(BUCKETS))
+        rows = rows.withColumn(PARTITION, F.year(MONTH)).repartition(PARTITION, bucket)
+        rows.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
+        years = self.spark.read.parquet(f"{self.root}/{folder}").select(PARTITION).distinct().collect()
+        return {r[0]: f"{folder}/{PARTITION}={r[0]}" for r in years}
 
-    def upsert(self, new_rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
-        """Replace the touched years by ``merge(current rows of those years, new_rows)``.
+    def switch(self, folders: dict[int, str]) -> None:
+        """Make the given years' folders current, together and at once."""
+        number = max(self._manifests(), default=0) + 1
+        rows = sorted((self.folders() | folders).items())
+        manifest = self.spark.createDataFrame(rows, "year int, folder string").coalesce(1)
+        manifest.write.mode("overwrite").json(f"{self.root}/manifests/{number}")
 
-        Returns the merged rows of the touched years (the whole table when it was empty before),
-        read from the work folder; None when ``new_rows`` is empty.
-        """
-        # A set of years is bounded by the calendar, so it is collected to prune the read.
+    def upsert(self, new_rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the years that ``new_rows`` touch by ``merge(current rows of those years, new_rows)``."""
         years = [r[0] for r in new_rows.select(F.year(MONTH)).distinct().collect()]
-        if not years:
-            return None
-        current = None
-        if self.exists():
-            current = self.spark.read.parquet(self.root).filter(F.col(PARTITION).isin(years)).drop(PARTITION)
-        merged = stage(merge(current, new_rows), "current_merge")
-        columns = [*merged.columns, F.year(MONTH).alias(PARTITION)]
-        # The merged rows stay hashed by key, so a year that holds most rows is still written by
-        # many tasks; each task writes one file per year it holds.
-        (
-            merged.select(*columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.root)
-        )
-        return merged
+        if years:
+            self.switch(self.write_years(merge(self.read(years), new_rows)))

@@ -33,7 +33,7 @@ def lookup_problems(df: DataFrame, lookup: str, code: str, label: str, line: str
             .select(F.col(col).cast("string").alias("value"), F.lit(problem).alias("problem"))
         )
 
-    nulls = df.filter(F.col(label).isNull()).limit(1).select(F.lit(None).cast("string").alias("value"), F.lit("null_label").alias("problem"))
+    nulls = df.filter(F.col(label).isNull()).select(F.lit(None).cast("string").alias("value"), F.lit("null_label").alias("problem")).distinct()
     out = repeated(code, "duplicate_code").unionByName(repeated(label, "duplicate_label")).unionByName(
         repeated(line, "duplicate_line")
     ).unionByName(nulls)

@@ -31,8 +31,9 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a table written by ``write_csv``."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read back a table written by ``write_csv``, line breaks inside names included."""
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"}
+    return spark.read.options(**options, multiLine="true").schema(schema).csv(path)
 
 
 def _csv_field(c: Column) -> Column:
@@ -69,4 +70,6 @@ def write_wide_reports(wide: DataFrame, rank: DataFrame, key: str, columns: dict
         ).alias("value"),
     )
     lines = header.unionByName(body).repartition(key).sortWithinPartitions(key, "_line_no", "date_month")
-    lines.select(key, "value").write.mode("overwrite").partitionBy(key).text(path)
+    writer = lines.select(key, "value").write.mode("overwrite")
+    # The folder holds this run's reports only, whatever the session says about overwriting.
+    writer.option("partitionOverwriteMode", "static").partitionBy(key).text(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrid.layouts import DATA_SHEETS
-from pricegrid.operators.skew import split_hot_join
+from pricegrid.operators.skew import spread_join
 from pricegrid.session import ship_package
 from pricegrid.sources import xlsx
 
@@ -52,20 +52,21 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 10_000
 
 
-def _records(path: str, content: bytes | None, row_sheets: Sequence[str] | None) -> list[dict]:
+def _batches(path: str, content: bytes | None, row_sheets: Sequence[str] | None) -> list[pa.RecordBatch]:
+    """A file's records, held as Arrow batches until the whole file has proved readable."""
+    held: list[pa.RecordBatch] = []
+    records: list[dict] = []
     try:
         if content is None:
             raise xlsx.UnreadableWorkbook("no content")
-        book = xlsx.decode(content, row_sheets)
+        for record in xlsx.decode(content, row_sheets):
+            records.append({**_EMPTY, **record, "path": path})
+            if len(records) == _ROWS_PER_BATCH:
+                held.append(pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA))
+                records = []
     except xlsx.UnreadableWorkbook as exc:
-        return [{**_EMPTY, "kind": "unreadable", "path": path, "reason": str(exc)[:500]}]
-    out = [{**_EMPTY, "kind": "book", "path": path, "date1904": book["date1904"]}]
-    for no, name, n_rows, n_cols in book["sheets"]:
-        out.append({**_EMPTY, "kind": "sheet", "path": path, "sheet_no": no, "sheet": name, "n_rows": n_rows,
-                    "n_cols": n_cols, "date1904": book["date1904"]})
-    for no, name, row_idx, cells in book["rows"]:
-        out.append({**_EMPTY, "kind": "row", "path": path, "sheet_no": no, "sheet": name, "row_idx": row_idx, "cells": cells})
-    return out
+        held, records = [], [{**_EMPTY, "kind": "unreadable", "path": path, "reason": str(exc)}]
+    return [*held, pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA)]
 
 
 def decode_workbooks(files: DataFrame, row_sheets: Sequence[str] | None = DATA_SHEET_NAMES) -> DataFrame:
@@ -75,20 +76,13 @@ def decode_workbooks(files: DataFrame, row_sheets: Sequence[str] | None = DATA_S
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(64 * 1024 * 1024))
-    slots = spark.sparkContext.defaultParallelism
-    if not files.isStreaming and files.rdd.getNumPartitions() < slots:
-        # A small listing arrives in few partitions; spread its files so that each core decodes
-        # some.  Large listings already have many partitions and are left where they are.
-        files = files.repartition(slots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
-                records = _records(path, content, sheets)
-                for start in range(0, len(records), _ROWS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(records[start : start + _ROWS_PER_BATCH], schema=_ARROW_SCHEMA)
+                yield from _batches(path, content, sheets)
 
     return files.select("path", "content").mapInArrow(run, DECODED_SCHEMA)
 
@@ -129,7 +123,7 @@ def duplicates(hashes: DataFrame) -> DataFrame:
         .filter(F.col("copies") > 1)
     )
     # One content may be uploaded very many times; such a group is spread over many tasks.
-    return split_hot_join(hashes, groups, ["length", "digest"], spread=["path"]).select("path", "group_path", "copies")
+    return spread_join(hashes, groups, ["length", "digest"], spread=["path"]).select("path", "group_path", "copies")
 
 
 def content_digests(files: DataFrame) -> DataFrame:

@@ -99,7 +99,6 @@ def maintain_current(
     return _start(rows, handle, checkpoint, available_now, processing_time)
 
 
-def read_sink(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Rows appended by a streaming job, without the batch id."""
-    df = spark.read.parquet(path).drop("batch_id")
-    return df.select(*columns) if columns else df
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows appended by a streaming job, without the batch id; none if no batch had rows."""
+    return spark.read.schema(schema).parquet(path)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pricegrid.layouts import GROUPS
 from pricegrid.operators import vintage
-from pricegrid.plans.panels import LONG_GROUPS_COLS, ReleasePanels
+from pricegrid.plans.panels import LONG_GROUPS_SCHEMA, ReleasePanels
 from pricegrid.session import new_work_path
 from pricegrid.sources import workbooks
 from pricegrid.sources.current_table import CurrentTable
@@ -39,9 +39,9 @@ def test_workbook_stream_each_file_once(spark):
         for _ in range(2):
             files = jobs.workbook_file_stream(spark, f"{root}/landing", 1)
             jobs.grow_long_groups(files, labels, f"{root}/rows", f"{root}/bad", f"{root}/ckpt").awaitTermination()
-    got = sorted((r.source, r.cpi_index, r.short_name_good_service) for r in jobs.read_sink(spark, f"{root}/rows", LONG_GROUPS_COLS).collect())
+    got = sorted((r.source, r.cpi_index, r.short_name_good_service) for r in jobs.read_sink(spark, f"{root}/rows", LONG_GROUPS_SCHEMA).collect())
     assert got == [("a.xlsx", 101.5, "All items"), ("b.xlsx", 99.0, "All items")]
-    bad = sorted((r.path, r.reason) for r in jobs.read_sink(spark, f"{root}/bad").collect())
+    bad = sorted((r.path, r.reason) for r in jobs.read_sink(spark, f"{root}/bad", "path string, reason string").collect())
     missing = "missing_sheet:cpi - data by major division "
     assert bad == [("a.xlsx", missing), ("b.xlsx", missing), ("bad.xlsx", "unreadable")]
     all_files = spark.createDataFrame(waves[0] + waves[1], WORKBOOK_FILES_SCHEMA)

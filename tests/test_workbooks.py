@@ -1,4 +1,6 @@
 import datetime as dt
+import io
+import zipfile
 
 from pricegrid.layouts import DIVISIONS, GROUPS
 from pricegrid.sources import workbooks, xlsx
@@ -28,19 +30,20 @@ def _files(spark, items):
 
 
 def test_cells_keep_positions_text_and_dates():
-    book = xlsx.decode(_book(), None)
-    rows = {(name, r): cells for _, name, r, cells in book["rows"]}
+    records = list(xlsx.decode(_book(), None))
+    rows = {(r["sheet"], r["row_idx"]): r["cells"] for r in records if r["kind"] == "row"}
     assert rows[(GROUPS.sheet, 2)] == ["0999", None, "Transport ", "101.6", None, None, "x "]
     assert rows[(GROUPS.sheet, 4)] == [None, "7"]
     assert rows[(DIVISIONS.sheet, 3)] == [None, None, None, "2023-01-01", "2023-01-01"]
-    assert book["sheets"][1] == (2, GROUPS.sheet, 2, 7)
+    sheets = [(r["sheet_no"], r["sheet"], r["n_rows"], r["n_cols"]) for r in records if r["kind"] == "sheet"]
+    assert sheets[1] == (2, GROUPS.sheet, 2, 7)
 
 
 def test_1904_dates():
-    book = xlsx.decode(_book(date1904=True), None)
-    rows = {(name, r): cells for _, name, r, cells in book["rows"]}
+    records = list(xlsx.decode(_book(date1904=True), None))
+    rows = {(r["sheet"], r["row_idx"]): r["cells"] for r in records if r["kind"] == "row"}
     assert rows[(DIVISIONS.sheet, 3)][3] == "2027-01-02"
-    assert book["date1904"] is True
+    assert records[-1] == {"kind": "book", "date1904": True}
 
 
 def test_ingest_quarantine_and_catalog(spark):
@@ -61,3 +64,48 @@ def test_ingest_quarantine_and_catalog(spark):
     assert ("a.xlsx", 1, 1, 1) in catalog and ("a.xlsx", 2, 2, 7) in catalog
     dups = sorted(tuple(r) for r in workbooks.duplicates(workbooks.content_digests(files)).collect())
     assert dups == [("a (1).xlsx", "a (1).xlsx", 2), ("a.xlsx", "a (1).xlsx", 2)]
+
+
+def damaged(content, part):
+    """The workbook with one byte changed inside a compressed part."""
+    info = zipfile.ZipFile(io.BytesIO(content)).getinfo(part)
+    at = info.header_offset + 30 + len(info.filename) + info.compress_size // 2
+    return content[:at] + bytes([content[at] ^ 0xFF]) + content[at + 1 :]
+
+
+def encrypted(content):
+    """The workbook with every part marked as encrypted."""
+    marked = bytearray(content)
+    for sign, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = marked.find(sign)
+        while at >= 0:
+            marked[at + flags] |= 1
+            at = marked.find(sign, at + 4)
+    return bytes(marked)
+
+
+def test_every_kind_of_damage_is_quarantined(spark):
+    good = _book()
+    files = _files(spark, [
+        ("good.xlsx", good), ("cut.xlsx", good[:-200]), ("locked.xlsx", encrypted(good)), ("empty.xlsx", b""),
+        ("damaged.xlsx", damaged(good, "xl/worksheets/sheet2.xml")),
+    ])
+    decoded = workbooks.decode_workbooks(files)
+    assert {r.source for r in workbooks.sheet_rows(decoded).collect()} == {"good.xlsx"}
+    bad = {r.path for r in workbooks.quarantine(decoded).collect() if r.reason == "unreadable"}
+    assert bad == {"cut.xlsx", "locked.xlsx", "empty.xlsx", "damaged.xlsx"}
+
+
+def test_any_changed_byte_gives_rows_or_unreadable():
+    good = _book()
+    for at in range(0, len(good), 7):
+        try:
+            list(xlsx.decode(good[:at] + bytes([good[at] ^ 0x55]) + good[at + 1 :], None))
+        except xlsx.UnreadableWorkbook:
+            pass
+
+
+def test_empty_text_is_blank_and_impossible_dates_stay_numbers():
+    cells = {0: ("inline", ""), 1: ("inline", "  "), 2: ("d", "99999999999"), 3: ("str", "")}
+    rows = [r["cells"] for r in xlsx.decode(make_workbook({"a": {0: cells, 1: {0: ("inline", "")}}}), None) if r["kind"] == "row"]
+    assert rows == [[None, "  ", "99999999999"]]

@@ -24,7 +24,7 @@ def make_workbook(sheets: dict[str, dict[int, dict[int, tuple]]], date1904: bool
     ``s`` (shared string index), ``inline``, ``e`` (error), ``str`` (formula text)."""
     shared = shared or []
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("_rels/.rels", f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                     f'<Relationship Id="rId1" Type="{REL}/officeDocument" Target="xl/workbook.xml"/></Relationships>')
         sheet_xml = "".join(f'<sheet name="{escape(n)}" sheetId="{i+1}" r:id="rId{i+1}"/>' for i, n in enumerate(sheets))
