@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricegrid.sources.staging import stage
@@ -24,19 +24,21 @@ def components(links: DataFrame) -> DataFrame:
         least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         return pairs.join(least, "a")
 
-    def ordered(a, b) -> list:
-        return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+    def written(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+        """The distinct pairs, staged, and a number that changes when they do."""
+        seen = Observation()
+        total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        pairs = stage(pairs.distinct().observe(seen, F.count("*").alias("n"), total.alias("total")), "links")
+        return pairs, (seen.get["n"], seen.get["total"])
 
-    links = stage(links.where("a != b").select(*ordered("a", "b")).distinct(), "links")
-    sign = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    before = sign(links)
+    least, most = F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")
+    links, before = written(links.where("a != b").select(most, least))
     while before[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         near = towards_least(large)
-        small = near.select("b", "least").union(near.select("a", "least")).toDF("a", "b").where("a != b").distinct()
-        links = stage(small, "links")
-        after = sign(links)
+        small = near.select("b", "least").union(near.select("a", "least")).toDF("a", "b").where("a != b")
+        links, after = written(small)
         if after == before:
             break
         before = after
