@@ -31,7 +31,7 @@ from pricegrid.session import ship_package
 from pricegrid.sources.staging import stage
 from pricegrid.sources.tables import read_table
 
-SHINGLE, GROUPS = 5, 256
+SHINGLE, GROUPS = 5, 1024
 #: Shingles common in many documents come last in the order, since they tell little.  At most this many are listed.
 COMMON = 500_000
 COMMON_DOCUMENTS = 50
@@ -82,7 +82,8 @@ def points(docs: DataFrame, common: np.ndarray) -> DataFrame:
         n, known = len(own), shared.value
         late = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(n, bool)
         first = np.concatenate([own[~late], own[late]])[: n - (3 * n + 3) // 4 + 1]
-        counts = np.bincount(own.astype(np.int64) & (GROUPS - 1), minlength=GROUPS).astype("<u4")
+        counts = np.bincount(own.astype(np.int64) & (GROUPS - 1), minlength=GROUPS)
+        counts = counts.astype(np.min_scalar_type(counts.max()))
         return doc_id, n, blake2b(own.tobytes(), digest_size=16).digest(), first.view(np.int64).tolist(), counts.tobytes()
 
     return map_rows(
@@ -105,17 +106,20 @@ def trees(classes: DataFrame) -> DataFrame:
 
 
 def _counts(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS)
+    """Group counts, one row per point; each is stored in the smallest whole numbers that hold it."""
+    return np.stack([np.frombuffer(counts, f"u{len(counts) // GROUPS}") for counts in column.to_pylist()])
 
 
 def near_hubs(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of a hub and a member of its tree that may be linked."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            least = np.minimum(_counts(b["counts"]), _counts(b["hub_counts"])).sum(1, dtype=np.int64)
-            keep = linked(least, b["n"].to_numpy(), b["hub_n"].to_numpy())
-            yield b.select(["a", "b"]).filter(pa.array(keep))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                b = batch.slice(at, 1000)
+                least = np.minimum(_counts(b["counts"]), _counts(b["hub_counts"])).sum(1, dtype=np.int64)
+                keep = linked(least, b["n"].to_numpy(), b["hub_n"].to_numpy())
+                yield b.select(["a", "b"]).filter(pa.array(keep))
 
     hubs = classes.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("counts").alias("hub_counts"))
     pairs = members.where("hub != doc_id").join(hubs, "hub").where("4 * least(n, hub_n) >= 3 * greatest(n, hub_n)")
@@ -161,9 +165,7 @@ def open_pairs(members: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(t: pa.Table) -> pa.RecordBatch:
             ids = t["doc_id"].to_numpy()
-            counts = _counts(t["counts"])
-            counts = counts.astype(np.min_scalar_type(counts.max()))
-            found = np.array(list(near_pairs(t["n"].to_numpy(), counts, t["component"].to_numpy(), t["side"].to_numpy())), int).reshape(-1, 2)
+            found = np.array(list(near_pairs(t["n"].to_numpy(), _counts(t["counts"]), t["component"].to_numpy(), t["side"].to_numpy())), int).reshape(-1, 2)
             return pa.record_batch([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
 
         held: list[pa.RecordBatch] = []
