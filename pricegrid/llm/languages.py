@@ -40,7 +40,10 @@ def _cells(text: bytes) -> np.ndarray:
 
 def fit_text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log frequencies of sequences, from a bounded sample of ``docs(text, lang)``."""
-    sample = docs.select("lang", F.col("text").cast("binary")).dropna().orderBy(F.xxhash64("text")).limit(FIT_DOCUMENTS)
+    labelled = docs.select("lang", F.col("text").cast("binary"), F.xxhash64("text").alias("key")).dropna()
+    # Only keys are sorted; the texts at or below the last chosen key are then picked where they are read.
+    last = labelled.select("key").distinct().orderBy("key").limit(FIT_DOCUMENTS).agg(F.max("key")).first()[0]
+    sample = labelled.where(F.col("key") <= F.lit(last)).dropDuplicates(["key"]).select("lang", "text")
 
     def count(lang, text):
         cells, times = np.unique(_cells(text), return_counts=True)
