@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricegrid.sources.staging import stage
 
 #: Up to this many ids are broadcast to pick documents (some 50 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: The rows of one group are dealt to up to this many tasks; a mask of 64 bits says to which.
+SPREAD = 64
+
+
+def with_totals(rows: DataFrame, by: list[str], *totals: Column, where: str = "true") -> DataFrame:
+    """Every row with ``totals`` over the rows that share its ``by``, if these satisfy ``where``.
+
+    Totals are combined before the shuffle and copied to just the tasks that hold rows of their group, so
+    one group may hold any share of all rows.
+    """
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
+    groups = rows.groupBy(*by).agg(*totals, F.expr("bit_or(shiftleft(1L, part))").alias("parts")).where(where)
+    held = F.filter(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda part: F.getbit("parts", part) == 1)
+    return rows.join(groups.withColumn("part", F.explode(held)).drop("parts"), [*by, "part"]).drop("part")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,8 +35,7 @@ def components(links: DataFrame) -> DataFrame:
 
     def towards_least(pairs: DataFrame) -> DataFrame:
         """For each ``(a, b)``, ``b`` and the least of ``a`` and everything that ``a`` is paired with."""
-        least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        return pairs.join(least, "a")
+        return with_totals(pairs, ["a"], F.least("a", F.min("b")).alias("least"))
 
     def written(pairs: DataFrame) -> tuple[DataFrame, tuple]:
         """The distinct pairs, staged, and a number that changes when they do."""
