@@ -27,6 +27,11 @@ SHEET = ["source", "sheet"]
 _SPACE_AROUND = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+def plain_text(text: Column | str) -> Column:
+    """The text in lower case without white space around it."""
+    return F.lower(F.regexp_replace(text, _SPACE_AROUND, ""))
+
+
 def _by_layout(layouts: Sequence[SheetLayout], attr: str) -> Column:
     """A column holding ``attr`` of the layout whose sheet name the row carries (null otherwise)."""
     expr = None
@@ -111,13 +116,12 @@ def header_columns(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS
     cols = heads.select(*SHEET, "header_cells", "date_cells", F.explode(F.when(last >= first, F.sequence(first, last))).alias("col"))
     header = F.get(F.col("header_cells"), F.col("col"))
     date_cell = F.get(F.col("date_cells"), F.col("col"))
-    stripped = F.lower(F.regexp_replace(header, _SPACE_AROUND, ""))
     return cols.select(
         *SHEET,
         F.col("col").cast("int").alias("col"),
         header.alias("header"),
         date_cell.alias("date_cell"),
-        (F.coalesce(stripped == "index", F.lit(False)) | date_cell.isNotNull()).alias("index_like"),
+        (F.coalesce(plain_text(header) == "index", F.lit(False)) | date_cell.isNotNull()).alias("index_like"),
         F.coalesce(header.contains("%"), F.lit(False)).alias("is_pct"),
         F.coalesce(date_cell, header).alias("token"),
     )
@@ -211,6 +215,50 @@ def unpivot_cells(coded: DataFrame, months: DataFrame) -> DataFrame:
     return df.select(*POSITION, "index_col", "pct_col", "code", "name", "date_month", "raw_index", "raw_pct")
 
 
+def annual_averages(coded: DataFrame, headers: DataFrame, months: DataFrame) -> DataFrame:
+    """Yearly mean index of every series row next to the average printed in its sheet (column ``Ave.2023``).
+
+    The mean needs all twelve months.  Where a month or a year has several columns, the last one with a number
+    counts.  Both are worked out inside the row, so no row per month is made.
+    """
+    token = plain_text("token")
+    printed = headers.filter(token.rlike(r"^ave\.[0-9]{4}$")).select(*SHEET, F.right(token, F.lit(4)).cast("int").alias("year"), F.lit(0).alias("month"), "col")
+    monthly = months.select(*SHEET, F.year("date_month").alias("year"), F.month("date_month").alias("month"), F.col("index_col").alias("col"))
+    columns = monthly.unionByName(printed).groupBy(*SHEET, "year", "month").agg(F.sort_array(F.collect_list("col"), asc=False).alias("cols"))
+    years = columns.groupBy(*SHEET, "year").agg(
+        F.collect_list(F.when(F.col("month") > 0, F.col("cols"))).alias("months"),
+        F.max(F.when(F.col("month") == 0, F.col("cols"))).alias("printed"),
+    )
+    per_sheet = years.groupBy(*SHEET).agg(F.collect_list(F.struct("year", "months", "printed")).alias("years"))
+    cells = F.col("cells")
+
+    def last_number(cols: Column) -> Column:
+        return F.get(F.filter(F.transform(cols, lambda c: to_number(F.get(cells, c))), lambda v: v.isNotNull()), F.lit(0))
+
+    def mean(months: Column) -> Column:
+        return F.when(F.size(months) == 12, F.aggregate(F.transform(months, last_number), F.lit(0.0), lambda total, v: total + v) / 12)
+
+    found = F.transform(
+        "years",
+        lambda y: F.struct(y["year"].alias("year"), mean(y["months"]).alias("average"), last_number(y["printed"]).alias("printed_average")),
+    )
+    df = spread_join(coded, per_sheet, SHEET, spread=["row_idx"]).select(*POSITION, "code", "name", F.inline(found))
+    return df.filter("average is not null or printed_average is not null")
+
+
+def layout_shifts(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS) -> DataFrame:
+    """How many rows lower than stated each sheet's layout sits: the least ``shift`` that finds a month.
+
+    Every row is tried as header row and as date row; each trial is a small sheet of its own, so all of
+    them go through the month map at once.  Sheets without any such shift give no rows.
+    """
+    starts = F.array_distinct(F.array(_by_layout(layouts, "header_row"), _by_layout(layouts, "date_row")))
+    trials = data_sheet_rows(rows, layouts).select("*", F.explode(starts).alias("start")).filter("row_idx > start")
+    trials = trials.select(F.struct("source", (F.col("row_idx") - F.col("start")).alias("shift")).alias("source"), "sheet", F.col("start").alias("row_idx"), "cells")
+    found = month_map(classify_columns(header_columns(trials, layouts)))
+    return found.groupBy("source.source", "sheet").agg(F.min("source.shift").alias("shift"))
+
+
 def long_panel(cells: DataFrame) -> DataFrame:
     """Parsed long panel from ``unpivot_cells``: index and percent change as doubles, never rounded."""
     return cells.select(

@@ -9,7 +9,7 @@ current table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegrid.functions import normalize_code
@@ -118,6 +118,24 @@ def release_coverage(obs: DataFrame) -> DataFrame:
     )
 
 
+def inflation(current: DataFrame) -> DataFrame:
+    """Percent change of each current index value over one month, over twelve, and since the base (index 100).
+
+    A change is null unless the series has an index other than 0 exactly that many months before.
+    """
+    month = F.year("date_month") * 12 + F.month("date_month")
+    months = Window.partitionBy(*SERIES).orderBy(month)
+
+    def change(months_back: int) -> Column:
+        earlier = F.max("cpi_index").over(months.rangeBetween(-months_back, -months_back))
+        return 100 * (F.col("cpi_index") / F.nullif(earlier, F.lit(0.0)) - 1)
+
+    return current.filter(F.col("cpi_index").isNotNull()).select(
+        *OBS_KEY, "cpi_index", change(1).alias("monthly_change"), change(12).alias("annual_change"),
+        (F.col("cpi_index") - 100).alias("since_base"),
+    )
+
+
 def series_per_month(current: DataFrame) -> DataFrame:
     """Distinct series per month.  A current table has one row per series and month, so the
     count is exact, which is within any relative error an estimate would allow."""

@@ -76,6 +76,11 @@ def read_current(store: CurrentTable) -> DataFrame:
     return rows.select(*vintage.VINTAGE_COLS)
 
 
+def inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer each series became over a month, over a year and since the base year."""
+    return vintage.inflation(current(spark, data_dir))
+
+
 def obs_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage.revisions(tables.index_obs(spark, data_dir))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricegrid.layouts import DIVISIONS, FOODS_REPORT, GROUPS, GROUPS_REPORT
 from pricegrid.operators import grid, series, wide
 from pricegrid.operators.series import Lookup
+from pricegrid.operators.skew import spread_join
 from pricegrid.sources.lookups import lookup_problems
 from pricegrid.sources.staging import stage
 
@@ -230,6 +231,39 @@ class ReleasePanels:
         )
         return g.unionByName(f).select("report", "source", "code", "name", "n_rows")
 
+    @cached_property
+    def label_suggestions(self) -> DataFrame:
+        """Labels of the same code for unlabelled series, with the edits between both spellings of the name."""
+        g = self.group_labels_df.select(
+            F.lit("groups").alias("report"), F.col("code_good_service").alias("code"),
+            F.col("name_good_service").alias("lookup_name"), F.col("short_name_good_service").alias("short_name"),
+        )
+        f = self.food_labels_df.select(
+            F.lit("foods").alias("report"), F.col("code_food").alias("code"),
+            F.col("name_food").alias("lookup_name"), F.col("short_name_food").alias("short_name"),
+        )
+        edits = F.levenshtein(grid.plain_text("name"), grid.plain_text("lookup_name")).alias("edits")
+        return self.unlabelled_series.join(g.unionByName(f), ["report", "code"]).select(
+            "report", "source", "code", "name", "lookup_name", "short_name", edits
+        )
+
+    @cached_property
+    def annual_averages(self) -> DataFrame:
+        return grid.annual_averages(self.coded, self.headers, self.months)
+
+    @cached_property
+    def shifted_panel(self) -> DataFrame:
+        """The long panel of sheets whose whole layout sits lower than stated, with true row positions."""
+        without = grid.sheets_without_months(self.rows, self.months).select("source", "sheet")
+        rows = stage(spread_join(self.rows, without, ["source", "sheet"], ["row_idx"]), "shifted_sheets")
+        moved = spread_join(rows, grid.layout_shifts(rows), ["source", "sheet"], ["row_idx"])
+        # The shift travels with the source, which the panel only groups by.
+        moved = moved.select(F.struct("source", "shift").alias("source"), "sheet", (F.col("row_idx") - F.col("shift")).alias("row_idx"), "cells")
+        return ReleasePanels(moved).panel.select(
+            "source.source", "sheet", "source.shift", (F.col("row_idx") + F.col("source.shift")).alias("row_idx"),
+            *LONG_PANEL_COLS[3:],
+        )
+
     @cached_property
     def division_codes(self) -> DataFrame:
         return grid.series_codes(self.rows).filter(F.col("sheet") == DIVISIONS.sheet).select("source", "code")

@@ -174,6 +174,21 @@ def unlabelled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels(spark, data_dir).unlabelled_series
 
 
+def label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For series that lost their label to a changed spelling: the label of the same code."""
+    return panels(spark, data_dir).label_suggestions
+
+
+def annual_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean index of every series row next to the average that its sheet prints."""
+    return panels(spark, data_dir).annual_averages
+
+
+def shifted_sheet_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of data sheets that the long panel lacks because their layout sits lower than stated."""
+    return panels(spark, data_dir).shifted_panel
+
+
 def code_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.code_levels(panels(spark, data_dir).division_codes)
 
