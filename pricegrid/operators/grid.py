@@ -274,12 +274,9 @@ def long_panel(cells: DataFrame) -> DataFrame:
 
 def invalid_value_cells(cells: DataFrame) -> DataFrame:
     """Value cells of series rows holding text that is not a number; blanks are not listed."""
-    index_cells = cells.select(*POSITION, F.col("index_col").alias("col"), F.col("raw_index").alias("raw"))
-    pct_cells = cells.filter(F.col("pct_col").isNotNull()).select(
-        *POSITION, F.col("pct_col").alias("col"), F.col("raw_pct").alias("raw")
-    )
-    both = index_cells.unionByName(pct_cells)
-    return both.filter(F.col("raw").isNotNull() & ~is_number(F.col("raw")))
+    index = F.struct(F.col("index_col").alias("col"), F.col("raw_index").alias("raw"))
+    pct = F.struct(F.col("pct_col").alias("col"), F.col("raw_pct").alias("raw"))
+    return cells.select(*POSITION, F.inline(F.array(index, pct))).filter(F.col("raw").isNotNull() & ~is_number(F.col("raw")))
 
 
 def grid_repeats(rows: DataFrame) -> DataFrame:
