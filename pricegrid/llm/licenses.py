@@ -2,8 +2,8 @@
 
 Texts become words (A-Z lower-cased, punctuation dropped) and these five-word shingles.  Templates are
 indexed by MinHash bands.  Windows as long as a template, overlapping by three quarters, slide over the whole text; a
-window that shares a band retrieves the template, and the exact share of the template's shingles
-in the window confirms it.  A band is the least shingle under one of ``BANDS`` hash functions.  A
+window that shares a band retrieves the template.  Around it the exact share of the template's shingles is taken from
+every start, over a quarter more words than the template has, so edits and insertions do not depend on where a window begins.  A band is the least shingle under one of ``BANDS`` hash functions.  A
 window holding three quarters of a template has a Jaccard similarity of at least 0.4 with it, so it
 misses all bands with a chance of at most 0.6 ** 16, under 0.03 percent.  Only windows that hold a
 band's shingle can share that band, so windows elsewhere are skipped.
@@ -11,6 +11,7 @@ band's shingle can share that band, so windows elsewhere are skipped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -53,6 +54,35 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
     return np.array([mix(shingles ^ seed).min() for seed in _SEEDS])
 
 
+def best_places(runs: np.ndarray, shingles: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """Separate places of at most ``width`` runs that hold ``CONTAINED`` of ``shingles``, fullest first.
+
+    Each is the number of distinct shingles held and the positions of the first and the last.
+    """
+    at = np.flatnonzero(np.isin(runs, shingles))
+    which, at = np.searchsorted(shingles, runs[at]).tolist(), at.tolist()
+    held, found, end = Counter(), [], 0
+    for i, start in enumerate(at):
+        while end < len(at) and at[end] < start + width:
+            held[which[end]] += 1
+            end += 1
+        if len(held) >= CONTAINED * len(shingles):
+            found.append((-len(held), i, end))
+        held[which[i]] -= 1
+        if not held[which[i]]:
+            del held[which[i]]
+    taken, places = np.zeros(len(at), bool), []
+    for n, i, end in sorted(found):
+        if not taken[i:end].any():
+            # Shingles that only repeat at either end do not belong to the place.
+            seen = {w: j for j, w in reversed(list(enumerate(which[i:end], i)))}
+            last = max(seen.values())
+            first = min({w: j for j, w in enumerate(which[i : last + 1], i)}.values())
+            taken[first : last + 1] = True
+            places.append((-n, at[first], at[last]))
+    return places
+
+
 class TemplateIndex:
     """Templates by the MinHash bands of their shingles."""
 
@@ -63,23 +93,35 @@ class TemplateIndex:
         self.band_shingles = np.unique(np.array(least, np.uint64))
 
     def find(self, text: bytes | None) -> list[dict]:
-        """Licenses in the text with the words that hold them, the best window of each template."""
+        """Licenses in the text with the words that hold them, the best place of each.
+
+        Where templates of several licenses overlap, the one with the most shingles found, less those missing, counts.
+        """
         runs = run_hashes(item_words(text), SHINGLE)
         if not len(runs) or not len(self.band_shingles):
             return []
         slot = np.minimum(np.searchsorted(self.band_shingles, runs), len(self.band_shingles) - 1)
         near = np.flatnonzero(self.band_shingles[slot] == runs)
-        best: dict[str, tuple[float, int, int]] = {}
+        places: list[tuple[int, float, int, int, str]] = []
         for name, size, shingles, keys in self.templates if len(near) else ():
             step = max(1, size // 4)
             own = near[np.isin(runs[near], shingles)]
-            starts = {at // step * step - back * step for at in own.tolist() for back in range(-(-size // step))}
-            for start in sorted({max(0, s) for s in starts}):
-                window = runs[start : start + size]
-                if (_band_keys(window) == keys).any():
-                    share = np.isin(shingles, window).mean()
-                    if share >= CONTAINED and share > best.get(name, (0,))[0]:
-                        best[name] = (float(share), start, start + len(window) + SHINGLE - 1)
+            starts = {max(0, at // step * step - back * step) for at in own.tolist() for back in range(-(-size // step))}
+            parts: list[list[int]] = []
+            for start in sorted(s for s in starts if (_band_keys(runs[s : s + size]) == keys).any()):
+                if parts and start - size <= parts[-1][1]:
+                    parts[-1][1] = start + 2 * size
+                else:
+                    parts.append([max(0, start - size), start + 2 * size])
+            for low, high in parts:
+                for n, first, last in best_places(runs[low:high], shingles, size + size // 4):
+                    places.append((2 * n - len(shingles), n / len(shingles), low + first, low + last + 1, name))
+        owner, best = np.full(len(runs), "", object), {}
+        for _, share, start, end, name in sorted(places, key=lambda p: (-p[0], p[2], p[4])):
+            if all(other in ("", name) for other in set(owner[start:end])):
+                owner[start:end] = name
+                if share > best.get(name, (0,))[0]:
+                    best[name] = (share, start, end + SHINGLE - 1)
         return [{"license": n, "contained": s, "start": a, "end": b} for n, (s, a, b) in sorted(best.items())]
 
 

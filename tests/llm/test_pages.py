@@ -36,6 +36,25 @@ def test_windows_find_moved_and_cut_templates(part):
         assert index.find(text.encode())
 
 
+def test_edited_notices_are_found_wherever_they_stand():
+    notice = licenses.TEMPLATES["GPL-3.0"][1].split()
+    index = licenses.TemplateIndex({"GPL-3.0": (" ".join(notice),)})
+    for before in range(30):
+        for edit in (["changed"], ["three", "more", "words", notice[17]]):
+            text = " ".join([*(f"a{i}" for i in range(before)), *notice[:17], *edit, *notice[18:], *(f"b{i}" for i in range(40))])
+            found = index.find(text.encode())
+            assert [(x["license"], x["start"]) for x in found] == [("GPL-3.0", before)]
+
+
+def test_the_best_template_of_several_counts():
+    words = [f"t{i}" for i in range(60)]
+    other = [*words[:50], *(f"u{i}" for i in range(10))]
+    index = licenses.TemplateIndex({"x": (" ".join(words),), "y": (" ".join(other),), "part": (" ".join(words[:40]),)})
+    names = lambda text: [x["license"] for x in index.find(" ".join(text).encode())]
+    assert (names(words), names(other), names(words[:40])) == (["x"], ["y"], ["part"])
+    assert names([*words, *"abcdefgh", *other, *"abcdefgh", *words[:40]]) == ["part", "x", "y"]
+
+
 URLS = {
     "https://Sub.Example.ORG/es/1?x#y": ("sub.example.org", "/es/1", "example.org/es/", "block"),
     "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
