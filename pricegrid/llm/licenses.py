@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,39 @@ from pricegrid.sources.tables import read_table
 SHINGLE, CONTAINED, BANDS = 5, 0.75, 16
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
-#: Notices by which public licenses are declared, under their SPDX names.
+_WARRANTY = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, "
+    "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_GNU = (
+    "This {0} is free software{4} you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published "
+    "by the Free Software Foundation{3} either version {2} of the License"
+)
+
+
+def _gnu(kind: str, version: str, *programs: str) -> tuple[str, ...]:
+    """The notices of a GNU license as they are worded with a colon or a semicolon."""
+    named = f"licensed under the GNU {kind}General Public License, version {version}"
+    return named, *(_GNU.format(program, kind, version, comma, colon) for program in programs for comma, colon in ((",", ":"), (";", ";")))
+
+
+def _creative(code: str, name: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {code} 4.0.", f"licensed under a Creative Commons {name} 4.0 International License",
+        f"licensed under the Creative Commons {name} 4.0 International License",
+    )
+
+
+#: Notices by which public licenses are declared, and short licenses themselves, under their SPDX names.
 TEMPLATES = {
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the MIT License.", "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
@@ -38,16 +68,58 @@ TEMPLATES = {
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    "GPL-2.0": _gnu("", "2", "program"),
+    "GPL-3.0": _gnu("", "3", "program"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1", "library", "program"),
+    "LGPL-3.0": _gnu("Lesser ", "3", "library", "program"),
+    "AGPL-3.0": _gnu("Affero ", "3", "program"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", _BSD + _WARRANTY),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License",
+        _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission. " + _WARRANTY,
+    ),
+    "ISC": (
+        "Licensed under the ISC License", "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC0-1.0": (
+        "Licensed under CC0 1.0", "released under CC0 1.0 Universal", "dedicated to the public domain under CC0 1.0",
+        "has waived all copyright and related or neighboring rights to this work",
     ),
+    "CC-BY-4.0": _creative("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+#: What the terms of AGPL-3.0 say in place of section 13 of GPL-3.0.
+_NETWORK_USE = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this License, if "
+    "you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer "
+    "network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your version by providing "
+    "access to the Corresponding Source from a network server at no charge, through some standard or customary means of facilitating "
+    "copying of software. "
+)
+
+
+def all_templates() -> dict[str, tuple[str, ...]]:
+    """``TEMPLATES`` and the full texts of the longer licenses, which are files beside this module."""
+    texts = {path.stem: path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+    # Both GNU licenses share most terms, so they are told apart by the terms alone.
+    terms = texts["GPL-3.0"]
+    terms = terms[terms.index("TERMS AND CONDITIONS") : terms.index("END OF TERMS AND CONDITIONS")]
+    before, after = terms[: terms.index("  13. ")], terms[terms.index("  14. ") :]
+    affero = (before + _NETWORK_USE + after).replace("of the GNU General Public License", "of the GNU Affero General Public License")
+    texts |= {"GPL-3.0": terms, "AGPL-3.0": affero.replace("the GNU General Public License", "the GNU Affero General Public License")}
+    return {name: (*notices, *([texts[name]] if name in texts else [])) for name, notices in TEMPLATES.items()}
 
 
 def _band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -125,13 +197,13 @@ class TemplateIndex:
         return [{"license": n, "contained": s, "start": a, "end": b} for n, (s, a, b) in sorted(best.items())]
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: ``doc_id`` and ``licenses``.
+def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """One row per row of ``docs(doc_id, text)``: ``doc_id`` and ``licenses``, by default those in ``TEMPLATES``.
 
     ``licenses`` lists name, share of the template contained, and the window as word positions (``end``
     exclusive), sorted by name; it is empty for null texts and texts without a license.
     """
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
+    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(all_templates() if templates is None else templates))
     return map_rows(
         docs.select("doc_id", F.col("text").cast("binary")), lambda doc_id, text: (doc_id, index.value.find(text)),
         "doc_id long, licenses array<struct<license: string, contained: double, start: int, end: int>>",

@@ -55,6 +55,21 @@ def test_the_best_template_of_several_counts():
     assert names([*words, *"abcdefgh", *other, *"abcdefgh", *words[:40]]) == ["part", "x", "y"]
 
 
+def test_each_license_is_told_from_its_relatives():
+    templates = licenses.all_templates()
+    index = licenses.TemplateIndex(templates)
+    for name, texts in templates.items():
+        for text in texts:
+            assert name in [x["license"] for x in index.find(f"some words before {text} and some after".encode())], text[:80]
+    only = lambda text: [x["license"] for x in index.find(text.encode())]
+    notice = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    assert only(notice.format("", 2)) == ["GPL-2.0"]
+    assert only(notice.format("Affero ", 3)) == ["AGPL-3.0"]
+    assert only(notice.format("Lesser ", 3)) == ["LGPL-3.0"]
+    assert only(templates["BSD-3-Clause"][1]) == ["BSD-3-Clause"] and only(templates["BSD-2-Clause"][1]) == ["BSD-2-Clause"]
+    assert only(templates["AGPL-3.0"][-1]) == ["AGPL-3.0"]
+
+
 URLS = {
     "https://Sub.Example.ORG/es/1?x#y": ("sub.example.org", "/es/1", "example.org/es/", "block"),
     "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
