@@ -4,6 +4,7 @@ Known forms are assignments to names such as ``token``, access key ids and long
 other long run of key characters is a candidate.  A window slides over it; the Shannon entropy of its
 characters is kept up to date from the counts of the one that leaves and the one that enters.  The
 threshold depends on the characters a candidate is made of, and an allow-list clears harmless forms.
+Letters count as words or names where most neighbours are pairs that European languages use.
 """
 
 from __future__ import annotations
@@ -26,11 +27,20 @@ FORMS = {
 }
 WINDOW = 20
 #: Least entropy in bits per character of some window, by what a candidate consists of; the first that fits counts.
-LEAST_ENTROPY = (("^[0-9A-Fa-f]+$", 3.0), ("^[0-9A-Za-z]+$", 3.5), ("", 3.7))
-#: Candidates of these forms are no secrets: without digits, without letters, UUIDs, and words or numbers joined by signs.
-ALLOWED = (
-    "^[^0-9]*$", "^[^A-Za-z]*$", "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", "^([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*$",
-)
+LEAST_ENTROPY = (("^[0-9A-Fa-f]+$", 3.0), ("^[A-Za-z]+$", 3.3), ("^[0-9A-Za-z]+$", 3.5), ("", 3.7))
+#: Candidates of these forms are no secrets: without letters, and UUIDs.
+ALLOWED = ("^[^A-Za-z]*$", "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
+#: Letters or numbers joined by signs are no secrets either if the letters read like words.
+JOINED = "^[/_=+-]*([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*[/_=+-]*$"
+#: The letters that often follow each letter.  Of random pairs four in ten are among them, of those in words nine in ten.
+FOLLOWERS = {
+    "a": "bcdfgiklmnprstuvy", "b": "aeilorsuy", "c": "aehiklortu", "d": "adeiorsu", "e": "abcdefgilmnprstuvwxy", "f": "aefilortu",
+    "g": "aehilnoru", "h": "aeinortu", "i": "abcdefgklmnoprstvz", "j": "aeou", "k": "aeinost", "l": "adefiklostuy", "m": "abeimopu",
+    "n": "acdefgiknostuy", "o": "bcdfgiklmnoprstuvw", "p": "aehiloprtu", "q": "u", "r": "acdegiklmnorstuy", "s": "acehiklmopstuw",
+    "t": "aehiorstuy", "u": "abcdegilmnprst", "v": "aeio", "w": "aehinor", "x": "aipt", "y": "eos", "z": "aeou",
+}
+LEAST_READABLE = 0.7
+_ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 
 def top_entropy(value: Column) -> Column:
@@ -55,11 +65,18 @@ def top_entropy(value: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, slide, lambda s: s["top"])
 
 
+def reads_like_words(value: Column) -> Column:
+    """Whether the letters of a value follow each other as in words, or as in the alphabet."""
+    value = F.lower(value)
+    usual = F.regexp_count(value, F.lit("|".join(f"{a}(?=[{b}])" for a, b in FOLLOWERS.items())))
+    return (usual >= LEAST_READABLE * F.regexp_count(value, F.lit("[a-z](?=[a-z])"))) | F.lit(2 * _ALPHABET).contains(value)
+
+
 def looks_random(value: Column) -> Column:
     least = F.lit(99.0)
     for made_of, bits in reversed(LEAST_ENTROPY):
         least = F.when(value.rlike(made_of), bits).otherwise(least)
-    allowed = F.lit(False)
+    allowed = value.rlike(JOINED) & reads_like_words(value)
     for form in ALLOWED:
         allowed = allowed | value.rlike(form)
     return F.when(allowed, False).otherwise(top_entropy(value) >= least)
