@@ -3,8 +3,8 @@
 Emails, IP addresses, card numbers and phone numbers are found by their form.  Taking only these out is
 not enough where the words around them identify the same person.  The corpus tells which words do:
 for a term and a protected value that share lines, the share of the term's documents that hold the
-value is the chance of guessing the value from the term.  Terms at or above ``DISCLOSED``, seen with the value
-in at least ``CONTEXTS`` different lines, are marked as well, in every text that holds the value.
+value is the chance of guessing the value from the term, lowered where few different texts show it.  Terms at or
+above ``DISCLOSED`` are marked as well, in every text, since they tell of the person also where the value is missing.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ FORMS = {
     ),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(_DIGITS(value)).between(9, 15)),
 }
-DISCLOSED, CONTEXTS = 0.5, 3
+DISCLOSED = 0.5
+#: Weight of the doubt in a share, in texts: one text alone proves nothing, two that agree do.
+DOUBT = 1.5
 _WORD = r"\p{L}{4,}+"
 
 
@@ -39,26 +41,29 @@ def _values(spans: str) -> Column:
     return F.array_distinct(F.transform(spans, lambda s: s["value"]))
 
 
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+
+
 def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
     """``(value, term, disclosed)``: terms from which a protected value can be guessed.
 
-    ``holders(key, text, known)`` are the texts with protected values; ``docs(text)`` is the whole corpus.
+    ``holders(text, known)`` are the texts with protected values; ``docs(text)`` is the whole corpus.
     """
-    lines = holders.select("key", "known", F.explode(F.split("text", "\n")).alias("context"))
-    shared = lines.select(
-        "key", F.xxhash64("context").alias("line"), F.array_distinct(F.regexp_extract_all("context", F.lit(_WORD), F.lit(0))).alias("terms"),
-        F.explode(F.filter(_values("known"), lambda v: F.col("context").contains(v))).alias("value"),
+    lines = holders.select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("copy"), "known", F.explode(F.split("text", "\n")).alias("context")
     )
-    pairs = shared.select("key", "line", "value", F.explode("terms").alias("term")).where(~F.col("value").contains(F.col("term")))
-    # Count documents and lines one after the other, so that copies of a text never gather in one task.
+    shared = lines.select("row", "copy", _words("context").alias("terms"), F.explode(F.filter(_values("known"), lambda v: F.col("context").contains(v))).alias("value"))
+    pairs = shared.select("row", "copy", "value", F.explode("terms").alias("term")).where(~F.col("value").contains(F.col("term")))
+    # Count documents and different texts one after the other, so that copies of a text never gather in one task.
     together = (
-        pairs.groupBy("value", "term", "line").agg(F.count("*").alias("n"))
-        .groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_lines"))
-        .where(F.col("n_lines") >= CONTEXTS)
+        pairs.distinct().groupBy("value", "term", "copy").agg(F.count("*").alias("n"))
+        .groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
     )
-    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("term")
-    everywhere = docs.select(words).groupBy("term").agg(F.count("*").alias("n_term"))
-    disclosed = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
+    sure = F.col("n_texts") / (F.col("n_texts") + DOUBT)
+    together = together.withColumn("sure", sure).where(F.col("sure") >= DISCLOSED)
+    everywhere = docs.select(F.explode(_words("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    disclosed = F.col("sure") * F.col("n_both") / F.col("n_term")
     return together.join(everywhere, "term").select("value", "term", disclosed.alias("disclosed")).where(F.col("disclosed") >= DISCLOSED)
 
 
@@ -67,21 +72,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no spans.  Terms inside a known span are not repeated.
     """
-    found = add_spans(docs.select("doc_id", "text"), "text", FORMS).withColumn("known", F.concat(*FORMS))
-    holds = F.size("known") > 0
-    found = stage(found.withColumn("text", F.when(holds, F.col("text"))).withColumn("key", F.xxhash64("doc_id", "text")), "personal")
-    holders = found.where(holds).select("key", "text", "known")
-    terms = revealing_terms(docs, holders)
-    told = holders.select("key", F.explode(_values("known")).alias("value")).join(terms, "value")
-    told = told.groupBy("key").agg(F.collect_set("term").alias("told"))
-    words = add_spans(holders.dropDuplicates(["key"]).join(told, "key"), "text", {"term": Kind(_WORD, "", lambda value: F.lit(True))})
+    docs = docs.select("doc_id", "text")
+    found = add_spans(docs, "text", FORMS).withColumn("known", F.concat(*FORMS))
+    holds, key = F.size("known") > 0, F.xxhash64("doc_id", "text")
+    found = stage(found.withColumn("key", key).withColumn("text", F.when(holds, F.col("text"))), "personal")
+    terms = stage(revealing_terms(docs, found.where(holds).select("text", "known")).select("term").distinct(), "terms")
+    told = docs.select(key.alias("key"), F.explode(_words("text")).alias("term")).join(terms, "term")
+    told = stage(told.groupBy("key").agg(F.collect_set("term").alias("told")), "told")
+    texts = docs.select(key.alias("key"), "text").join(told, "key").dropDuplicates(["key"])
+    words = add_spans(texts, "text", {"term": Kind(_WORD, "", lambda value: F.lit(True))})
+    marked = F.filter("term", lambda s: F.array_contains("told", s["value"]))
+    words = words.select("key", F.transform(marked, lambda s: s.withField("rank", F.lit(len(FORMS)))).alias("terms"))
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    marked = F.filter("term", lambda s: F.array_contains("told", s["value"]) & apart(s))
-    marked = F.transform(marked, lambda s: s.withField("rank", F.lit(len(FORMS))))
     none = F.expr(f"cast(array() as array<{SPAN}>)")
-    return found.join(words.select("key", marked.alias("terms")), "key", "left").select(
-        "doc_id", *FORMS, "known", F.coalesce("terms", none).alias("terms")
-    )
+    return found.join(words, "key", "left").select("doc_id", *FORMS, "known", F.coalesce(F.filter("terms", apart), none).alias("terms"))
 
 
 def redact(text: Column, spans: Column) -> Column:
