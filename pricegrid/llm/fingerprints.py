@@ -89,16 +89,13 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
     most = radius // BLOCKS
     flips = [0] + [1 << i for i in range(BLOCK_BITS)] * most
 
-    def table(rows: DataFrame, name: str, flips: list[int]) -> DataFrame:
-        own = F.array(*blocks(F.col("fingerprint")))
-        rows = rows.withColumn(name, own).select("*", F.posexplode(name).alias("at", "bits"))
-        if len(flips) > 1:
-            rows = rows.withColumn("flip", F.explode(F.array(*map(F.lit, flips)))).withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip"))).drop("flip")
-        return rows
-
-    asked = table(queries.select("fingerprint").where("fingerprint is not null").distinct(), "a", flips).withColumnRenamed("fingerprint", "query")
-    known = table(prints.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n")), "b", [0])
-    apart = [_bits(F.col("a")[i], F.col("b")[i]) for i in range(BLOCKS)]
+    def table(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(F.array(*blocks(F.col("fingerprint")))).alias("at", "bits"))
+
+    asked = table(queries.select("fingerprint").where("fingerprint is not null").distinct()).withColumnRenamed("fingerprint", "query")
+    asked = asked.select("query", "at", F.explode(F.array(*(F.col("bits").bitwiseXOR(F.lit(flip)) for flip in flips))).alias("bits"))
+    known = table(prints.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n")))
+    apart = [_bits(a, b) for a, b in zip(blocks(F.col("query")), blocks(F.col("fingerprint")), strict=True)]
     # A pair may meet at several blocks; the first one counts.
     first = reduce(lambda later, i: F.when(apart[i] <= most, i).otherwise(later), reversed(range(BLOCKS)), F.lit(BLOCKS))
     pairs = asked.join(known, ["at", "bits"]).where(F.col("at") == first).withColumn("distance", sum(apart, F.lit(0)).cast("int"))
