@@ -28,10 +28,13 @@ FORMS = {
 WINDOW = 20
 #: Least entropy in bits per character of some window, by what a candidate consists of; the first that fits counts.
 LEAST_ENTROPY = (("^[0-9A-Fa-f]+$", 3.0), ("^[A-Za-z]+$", 3.3), ("^[0-9A-Za-z]+$", 3.5), ("", 3.7))
-#: Candidates of these forms are no secrets: without letters, and UUIDs.
-ALLOWED = ("^[^A-Za-z]*$", "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
-#: Letters or numbers joined by signs are no secrets either if the letters read like words.
-JOINED = "^[/_=+-]*([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*[/_=+-]*$"
+#: Candidates of these forms are no secrets: without letters, UUIDs and integrity digests of files.
+ALLOWED = ("^[^A-Za-z]*$", "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", "^sha(256|384|512)-")
+#: Names such as ``covid19-rollout_2`` are no secrets either if their letters read like words.  A part of a name changes between
+#: letters and digits once; one that changes back, as found by this pattern, is no name.
+MIXED = "[A-Za-z][0-9]++[A-Za-z]|[0-9][A-Za-z]++[0-9]"
+#: Runs of key characters; not the content of data URIs, which are embedded files.
+CANDIDATE = f"(?<!;base64,|[0-9A-Za-z+/_=-])[0-9A-Za-z+/_=-]{{{WINDOW},}}+"
 #: The letters that often follow each letter.  Of random pairs four in ten are among them, of those in words nine in ten.
 FOLLOWERS = {
     "a": "bcdfgiklmnprstuvy", "b": "aeilorsuy", "c": "aehiklortu", "d": "adeiorsu", "e": "abcdefgilmnprstuvwxy", "f": "aefilortu",
@@ -76,7 +79,7 @@ def looks_random(value: Column) -> Column:
     least = F.lit(99.0)
     for made_of, bits in reversed(LEAST_ENTROPY):
         least = F.when(value.rlike(made_of), bits).otherwise(least)
-    allowed = value.rlike(JOINED) & reads_like_words(value)
+    allowed = ~value.rlike(MIXED) & reads_like_words(value)
     for form in ALLOWED:
         allowed = allowed | value.rlike(form)
     return F.when(allowed, False).otherwise(top_entropy(value) >= least)
@@ -87,7 +90,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Random strings inside a known form are not repeated.  Null and empty texts have no spans.
     """
-    kinds = FORMS | {"random": Kind(f"[0-9A-Za-z+/_=-]{{{WINDOW},}}+", "", looks_random)}
+    kinds = FORMS | {"random": Kind(CANDIDATE, "", looks_random)}
     found = add_spans(docs.select("doc_id", "text"), "text", kinds).drop("text")
     known = F.concat(*FORMS)
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
