@@ -56,7 +56,7 @@ def month_end(token: Column | str) -> Column:
         ),
     )
 
-    words = F.regexp_extract_all(F.lower(tok), F.lit("[a-z]+"), 0)
+    words = F.regexp_extract_all(F.lower(tok), F.lit(r"\p{L}+"), 0)
     month_words = F.filter(words, lambda w: w.rlike(_MONTH_WORD))
     digit_runs = F.regexp_extract_all(tok, F.lit("[0-9]+"), 0)
     month_no = F.array_position(F.array(*[F.lit(p) for p in MONTH_PREFIXES]), F.substring(month_words[0], 1, 3))

@@ -59,7 +59,7 @@ tok_parts AS (
     regexp_extract(t, '^(\d{{4}})-(\d{{1,2}})(-(\d{{1,2}}))?([ T]\d{{1,2}}:\d{{2}}(:\d{{2}}\d*)?)?$', ['y', 'm', 'x', 'd'])
       AS iso,
     regexp_full_match(t, '(\d{{4}})-(\d{{1,2}})(-(\d{{1,2}}))?([ T]\d{{1,2}}:\d{{2}}(:\d{{2}}\d*)?)?') AS is_iso,
-    list_filter(regexp_extract_all(lower(t), '[a-z]+'), lambda w: regexp_full_match(w, '{_MONTH_WORDS}')) AS mwords,
+    list_filter(regexp_extract_all(lower(t), '\p{{L}}+'), lambda w: regexp_full_match(w, '{_MONTH_WORDS}')) AS mwords,
     regexp_extract_all(t, '[0-9]+') AS digits,
     regexp_extract(t, '^(\d{{1,2}})/((\d{{1,2}})/)?(\d{{4}})$', ['m', 'x', 'd', 'y']) AS sl,
     regexp_full_match(t, '(\d{{1,2}})/((\d{{1,2}})/)?(\d{{4}})') AS is_slash

@@ -72,7 +72,7 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
-    Only the workbook decoder runs Python inside tasks.  A deployment that installs the package on
+    A deployment that installs the package on
     every host does not need this; otherwise a zip of the package is added with ``addPyFile``.
     """
     import os

@@ -101,4 +101,4 @@ def maintain_current(
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows appended by a streaming job, without the batch id; none if no batch had rows."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop("batch_id")

@@ -29,6 +29,8 @@ def _eval(spark, expr, values):
         ("Index", None),
         ("%", None),
         ("Market 2023", None),
+        ("Março 2023", None),
+        ("mayé 2023", None),
         ("2023-13-01", None),
         ("2023-02-30", None),
         ("Jan 2023/Dec 2022", None),

@@ -73,6 +73,15 @@ def damaged(content, part):
     return content[:at] + bytes([content[at] ^ 0xFF]) + content[at + 1 :]
 
 
+def repacked(content):
+    """The workbook with its parts compressed by LZMA."""
+    new = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(new, "w", zipfile.ZIP_LZMA) as out:
+        for name in old.namelist():
+            out.writestr(name, old.read(name))
+    return new.getvalue()
+
+
 def encrypted(content):
     """The workbook with every part marked as encrypted."""
     marked = bytearray(content)
@@ -88,12 +97,12 @@ def test_every_kind_of_damage_is_quarantined(spark):
     good = _book()
     files = _files(spark, [
         ("good.xlsx", good), ("cut.xlsx", good[:-200]), ("locked.xlsx", encrypted(good)), ("empty.xlsx", b""),
-        ("damaged.xlsx", damaged(good, "xl/worksheets/sheet2.xml")),
+        ("damaged.xlsx", damaged(good, "xl/worksheets/sheet2.xml")), ("lzma.xlsx", damaged(repacked(good), "xl/worksheets/sheet2.xml")),
     ])
     decoded = workbooks.decode_workbooks(files)
     assert {r.source for r in workbooks.sheet_rows(decoded).collect()} == {"good.xlsx"}
     bad = {r.path for r in workbooks.quarantine(decoded).collect() if r.reason == "unreadable"}
-    assert bad == {"cut.xlsx", "locked.xlsx", "empty.xlsx", "damaged.xlsx"}
+    assert bad == {"cut.xlsx", "locked.xlsx", "empty.xlsx", "damaged.xlsx", "lzma.xlsx"}
 
 
 def test_any_changed_byte_gives_rows_or_unreadable():
