@@ -50,6 +50,10 @@ GROUPS_REPORT = ReportSpec("groups", "All items", "Miscellaneous", ("0999", "02"
 # The foods report pins the food-group total first and the ready-meals series last.
 FOODS_REPORT = ReportSpec("foods", "All food and drink", "Other food products", ("01", "0119"))
 
+# The all-items index covers these groups of the groups sheet; 12+13 stands for 12 and 13.
+ALL_ITEMS_CODE = "0999"
+MAJOR_GROUPS = (*(f"{i:02}" for i in range(1, 12)), "12+13")
+
 # The food table takes this code from the groups sheet and the food codes of this prefix and
 # length from the divisions sheet.
 FOOD_TOTAL_CODE = "01"

@@ -36,6 +36,29 @@ def merge_current(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     return current_vintage(fresh if current is None else current.select(*VINTAGE_COLS).unionByName(fresh))
 
 
+def as_known(obs: DataFrame) -> DataFrame:
+    """Every value that was ever current, with the time from which and until which it was (null: still is).
+
+    A row that arrives replaces the current one only if it wins against all that arrived before.  Rows that change neither
+    index nor percent change open no new span.
+    """
+    arrivals = Window.partitionBy(*OBS_KEY).orderBy("received_at")
+    win = F.max(F.struct("release_month", "received_at", "cpi_index", "pct_change"))
+    known = clean_obs(obs).groupBy(*OBS_KEY, "received_at").agg(win.alias("_w"))
+    known = known.withColumn("_w", F.max("_w").over(arrivals)).withColumn("_value", F.struct("_w.cpi_index", "_w.pct_change"))
+    before = F.lag("_value").over(arrivals)
+    spans = known.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_value"))).filter("_new")
+    return spans.select(
+        *OBS_KEY, F.col("received_at").alias("valid_from"), F.lead("received_at").over(arrivals).alias("valid_to"),
+        "_w.release_month", "_w.cpi_index", "_w.pct_change",
+    )
+
+
+def known_at(spans: DataFrame, time: Column) -> DataFrame:
+    """The rows of ``as_known`` that were current at ``time``."""
+    return spans.filter((F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
+
+
 def revisions(obs: DataFrame) -> DataFrame:
     """Observations seen in two or more releases, with first and latest value and the change.
 

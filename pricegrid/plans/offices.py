@@ -81,6 +81,11 @@ def inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage.inflation(current(spark, data_dir))
 
 
+def obs_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that was ever current with the time span in which it was, so that any past report can be reproduced."""
+    return vintage.as_known(tables.index_obs(spark, data_dir))
+
+
 def obs_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage.revisions(tables.index_obs(spark, data_dir))
 

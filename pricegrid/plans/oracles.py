@@ -465,6 +465,36 @@ OBS_WIDE_GROUPS_SQL = f"WITH {_OBS_LONG_CTES}{_OBS_GROUP_REPORT}" + _wide_select
 OBS_WIDE_FOODS_SQL = f"WITH {_OBS_LONG_CTES}{_OBS_FOOD_REPORT}" + _wide_select(
     "food", "obs_foods", "office", "short_name_food", _FOOD_COLUMNS
 )
+OBS_AS_KNOWN_SQL = f"""WITH {_CLEAN_OBS},
+times AS (SELECT DISTINCT office, panel, code, name, date_month, received_at AS seen FROM clean),
+known AS (
+  SELECT t.*, c.release_month, c.cpi_index, c.pct_change
+  FROM times t JOIN clean c USING (office, panel, code, name, date_month) WHERE c.received_at <= t.seen
+  QUALIFY row_number() OVER (PARTITION BY t.office, t.panel, t.code, t.name, t.date_month, t.seen
+    ORDER BY c.release_month DESC, c.received_at DESC, c.cpi_index DESC NULLS LAST, c.pct_change DESC NULLS LAST) = 1
+),
+changed AS (
+  SELECT * FROM known WINDOW w AS (PARTITION BY office, panel, code, name, date_month ORDER BY seen)
+  QUALIFY row_number() OVER w = 1 OR lag(cpi_index) OVER w IS DISTINCT FROM cpi_index OR lag(pct_change) OVER w IS DISTINCT FROM pct_change
+)
+SELECT office, panel, code, name, date_month, seen AS valid_from,
+  lead(seen) OVER (PARTITION BY office, panel, code, name, date_month ORDER BY seen) AS valid_to, release_month, cpi_index, pct_change
+FROM changed"""
+PARENT_INDEX_CHECK_SQL = f"""WITH panel AS ({LONG_PANEL_SQL}),
+links AS (
+  SELECT *, left(code, -1) AS parent FROM panel
+  WHERE sheet LIKE '%division %' AND regexp_full_match(code, '[0-9]{{3,}}') AND code <> '0999'
+  UNION ALL SELECT *, '0999' FROM panel WHERE sheet LIKE '%Groups %' AND regexp_full_match(code, '0[1-9]|1[0-3]')
+  UNION ALL SELECT *, '12+13' FROM panel WHERE sheet LIKE '%Groups %' AND code IN ('12', '13')
+),
+kids AS (
+  SELECT source, sheet, date_month, parent AS code, min(cpi_index) AS min_child, max(cpi_index) AS max_child,
+    count(cpi_index) AS n_children, count(*) - count(cpi_index) AS n_missing
+  FROM links GROUP BY ALL
+)
+SELECT p.source, p.sheet, p.row_idx, p.index_col, p.code, p.date_month, p.cpi_index, min_child, max_child, n_children, n_missing
+FROM panel p JOIN kids USING (source, sheet, date_month, code)
+WHERE p.cpi_index < min_child - 0.105 OR p.cpi_index > max_child + 0.105"""
 WORKBOOK_DUPLICATES_SQL = """
 WITH h AS (SELECT path, sha256(content) AS digest FROM workbook_files),
 g AS (SELECT digest, min(path) AS group_path, count(*) AS copies FROM h GROUP BY digest HAVING count(*) > 1)
@@ -519,4 +549,6 @@ ORACLE_SQL: dict[str, str] = {
     "obs_wide_groups": OBS_WIDE_GROUPS_SQL,
     "obs_wide_foods": OBS_WIDE_FOODS_SQL,
     "workbook_duplicates": WORKBOOK_DUPLICATES_SQL,
+    "obs_as_known": OBS_AS_KNOWN_SQL,
+    "parent_index_check": PARENT_INDEX_CHECK_SQL,
 }

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrid.layouts import DIVISIONS, FOODS_REPORT, GROUPS, GROUPS_REPORT
+from pricegrid.layouts import ALL_ITEMS_CODE, DIVISIONS, FOODS_REPORT, GROUPS, GROUPS_REPORT
 from pricegrid.operators import grid, series, wide
 from pricegrid.operators.series import Lookup
 from pricegrid.operators.skew import spread_join
@@ -318,6 +318,40 @@ class ReleasePanels:
             F.abs(F.col("gap")) > max_gap
         )
 
+    def parent_index_check(self, max_gap: float = 0.105) -> DataFrame:
+        """Rows whose index lies more than ``max_gap`` outside the range of the indexes one level below it.
+
+        In the groups sheet the two-digit groups make up all items, and 12 and 13 also the combined group.
+        """
+        groups = F.when(F.col("code").rlike("^(0[1-9]|1[0-3])$"), F.array(F.lit(ALL_ITEMS_CODE), F.when(F.col("code") >= "12", "12+13")))
+        parents = F.when(F.col("sheet") == GROUPS.sheet, groups).otherwise(F.array(series.code_parent(F.col("code"))))
+        keys = ["source", "sheet", "date_month", "code"]
+        children = self.panel.select("source", "sheet", "date_month", F.explode(parents).alias("code"), "cpi_index").groupBy(*keys).agg(
+            F.min("cpi_index").alias("min_child"), F.max("cpi_index").alias("max_child"),
+            F.count("cpi_index").alias("n_children"), F.count_if(F.col("cpi_index").isNull()).alias("n_missing"),
+        )
+        outside = (F.col("cpi_index") < F.col("min_child") - max_gap) | (F.col("cpi_index") > F.col("max_child") + max_gap)
+        return self.panel.join(children, keys).filter(outside).select(
+            "source", "sheet", "row_idx", "index_col", "code", "date_month", "cpi_index", "min_child", "max_child", "n_children", "n_missing"
+        )
+
+    def label_coverage(self) -> DataFrame:
+        """Each label line of both lookups and in how many sources a series has exactly its code and name."""
+        months = self.months.select("source", "sheet").distinct()
+        printed = grid.coded_rows(self.rows).join(months, ["source", "sheet"], "left_semi").select("source", "sheet", "code", "name").distinct()
+        on = lambda sheet: printed.filter(F.col("sheet") == sheet)
+
+        def lines(lookup: str, labels: DataFrame, found: DataFrame) -> DataFrame:
+            code, name, short_name = labels.drop("line_no").columns
+            labels = labels.select(F.lit(lookup).alias("lookup"), F.col("line_no").alias("position"), F.col(code).alias("code"), F.col(name).alias("name"), F.col(short_name).alias("short_name"))
+            counts = found.groupBy("code", "name").agg(F.countDistinct("source").alias("n_sources"))
+            return labels.join(counts, ["code", "name"], "left")
+
+        found = lines("groups", self.group_labels_df, on(GROUPS.sheet)).union(
+            lines("foods", self.food_labels_df, series.food_series(on(GROUPS.sheet), on(DIVISIONS.sheet)))
+        )
+        return found.select("lookup", "position", "code", "name", "short_name", F.coalesce("n_sources", F.lit(0).cast("long")).alias("n_sources"))
+
     @cached_property
     def release_health(self) -> DataFrame:
         sources = self.rows.select("source").distinct()

@@ -201,6 +201,18 @@ def pct_change_check(spark: SparkSession, data_dir: str, max_gap: float = 0.1) -
     return panels(spark, data_dir).pct_change_check(max_gap)
 
 
+def parent_index_check(spark: SparkSession, data_dir: str, max_gap: float = 0.105) -> DataFrame:
+    """Published totals outside the range of the series that they are made of."""
+    p = panels(spark, data_dir)
+    p.panel = stage(p.panel, "release_panel")
+    return p.parent_index_check(max_gap)
+
+
+def label_csv_coverage(spark: SparkSession, data_dir: str, group_csv: str, food_csv: str) -> DataFrame:
+    """How many releases each line of two label files serves; lines that serve none are misspelt or out of date."""
+    return panels(spark, data_dir, group_csv, food_csv).label_coverage()
+
+
 def division_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels(spark, data_dir).division_index_quantiles
 

@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricegrid.layouts import ALL_ITEMS_CODE, GROUPS, MAJOR_GROUPS
+from pricegrid.operators.series import latest_per_key
+from pricegrid.operators.weights import total_weights
 from pricegrid.plans import releases
 from pricegrid.plans.panels import ReleasePanels
 from pricegrid.session import new_work_path
@@ -104,20 +107,24 @@ def publish_release_tables(spark: SparkSession, data_dir: str, out: str | None =
     return out_df
 
 
-def release_diff(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """How each series' index for a month changed from one release of an office to the next that prints it.
+def counted_panel(files: DataFrame, out: str) -> DataFrame:
+    """Long rows of the sheets of office files, with ``office`` and ``release_month``; one file counts per release.
 
-    Of several files for a release the newest readable one counts.  Unreadable files and missing sheets are
-    recorded under ``out``.
+    Of several files for a release that is the newest readable one.  Unreadable files and missing sheets are recorded
+    under ``out``.
     """
-    files = tables.read_table(spark, data_dir, "office_workbooks")
     decoded = stage(workbooks.decode_workbooks(files), "decoded_workbooks")
-    workbooks.quarantine(decoded).write.parquet(f"{out or new_work_path(spark, 'release_diff')}/quarantine")
+    workbooks.quarantine(decoded).write.parquet(f"{out}/quarantine")
     readable = decoded.filter(F.col("kind") == "book").select("path")
     newest = F.max_by("path", F.struct("modification_time", "path")).alias("source")
     newest_files = files.select("path", "modification_time", "office", "release_month").join(readable, "path", "left_semi")
     newest_files = newest_files.groupBy("office", "release_month").agg(newest)
-    panel = ReleasePanels(workbooks.sheet_rows(decoded)).panel.join(newest_files, "source")
+    return ReleasePanels(workbooks.sheet_rows(decoded)).panel.join(newest_files, "source")
+
+
+def release_diff(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How each series' index for a month changed from one release of an office to the next that prints it."""
+    panel = counted_panel(tables.read_table(spark, data_dir, "office_workbooks"), out or new_work_path(spark, "release_diff"))
     series = ["office", "sheet", "code", "name", "date_month"]
     index = F.max_by("cpi_index", F.struct("index_col", "row_idx")).alias("cpi_index")
     printed = panel.groupBy(*series, "release_month").agg(index)
@@ -128,3 +135,27 @@ def release_diff(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return printed.filter(F.col("prev_release").isNotNull()).select(
         *series, "release_month", "prev_release", "prev_index", "cpi_index", (F.col("cpi_index") - F.col("prev_index")).alias("change")
     )
+
+
+def archive_history(spark: SparkSession, archive: str, out: str | None = None) -> DataFrame:
+    """Every month that any workbook of an archive prints, for each office, sheet and code.
+
+    ``archive`` is a folder tree as ``workbooks.read_archive`` reads it.  A value comes from the newest release that has a number there,
+    so an empty or damaged cell never hides an older value.
+    """
+    panel = counted_panel(workbooks.read_archive(spark, archive), out or new_work_path(spark, "archive_history"))
+    latest = latest_per_key(
+        panel.filter("cpi_index is not null"), ["office", "sheet", "code", "date_month"], ["release_month", "index_col", "row_idx"]
+    )
+    return latest.select("office", "sheet", "code", "date_month", "name", "release_month", "cpi_index", "pct_change")
+
+
+def group_weights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How much each group weighs in the all-items index of each office's newest release with a groups sheet."""
+    panel = counted_panel(tables.read_table(spark, data_dir, "office_workbooks"), out or new_work_path(spark, "group_weights"))
+    groups = stage(panel.filter(F.col("sheet") == GROUPS.sheet), "groups_sheets")
+    newest = groups.groupBy("office").agg(F.max("release_month").alias("release_month"))
+    index = F.max_by("cpi_index", F.struct("index_col", "row_idx")).alias("cpi_index")
+    months = groups.join(newest, ["office", "release_month"]).groupBy("office", "release_month", "code", "date_month").agg(index)
+    found = total_weights(months, ["office", "release_month"], ALL_ITEMS_CODE, MAJOR_GROUPS)
+    return found.select("office", "release_month", "code", "weight", "n_months", "rmse")

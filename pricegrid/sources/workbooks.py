@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.layouts import DATA_SHEETS
@@ -69,6 +69,23 @@ def _batches(path: str, content: bytes | None, row_sheets: Sequence[str] | None)
     return [*held, pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA)]
 
 
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All workbooks under ``root``, whose folders name the office and month: ``.../office=X/release_month=2023-01-01/...``.
+
+    Returns a binary-file listing with ``office`` and ``release_month``.  ``path`` is the path below ``root``, with a slash in front;
+    ``modification_time`` has no zone and means UTC.  Any store that Spark reads will do.
+    """
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.xlsx").load(root)
+    since = F.expr("make_dt_interval(0, 0, 0, unix_micros(modificationTime) / 1000000)")
+    top = root.rstrip("/").split(":", 1)[-1].lstrip("/")
+    path = F.concat(F.lit("/"), F.substring_index("path", f"{top}/", -1))
+    key = lambda name: F.regexp_extract("path", f"/{name}=([^/]*)/", 1)
+    return files.select(
+        path.alias("path"), (F.lit("1970-01-01").cast("timestamp_ntz") + since).alias("modification_time"), "length", "content",
+        key("office").alias("office"), key("release_month").cast("date").alias("release_month"),
+    )
+
+
 def decode_workbooks(files: DataFrame, row_sheets: Sequence[str] | None = DATA_SHEET_NAMES) -> DataFrame:
     """Decoded record stream (``DECODED_SCHEMA``) of every file; rows only for ``row_sheets``."""
     sheets = None if row_sheets is None else tuple(row_sheets)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pricegrid.operators import vintage
 from pricegrid.session import new_work_path
 from pricegrid.sources.current_table import CurrentTable
@@ -55,3 +57,19 @@ def test_revisions_resends_repeats_and_late_releases(spark):
     assert late == [(D(2024, 1, 1), 2)]
     cov = {r.release_month: (r.n_rows, r.n_series, r.n_null_index) for r in vintage.release_coverage(obs).collect()}
     assert cov[D(2024, 3, 1)] == (6, 2, 2)
+
+
+def test_values_as_known_at_any_time(spark):
+    more = [
+        ("A", "groups", D(2024, 4, 1), "01", "Food", D(2024, 1, 1), 102.0, 1.0, T(2024, 4, 10)),
+        ("A", "groups", D(2024, 5, 1), "01", "Food", D(2024, 1, 1), 100.0, 1.0, T(2024, 5, 10)),
+    ]
+    obs = _obs(spark, ROWS + more)
+    spans = vintage.as_known(obs)
+    food = [(r.valid_from, r.valid_to, r.cpi_index) for r in spans.filter("name = 'Food' and date_month = '2024-01-01'").orderBy("valid_from").collect()]
+    times = [T(2024, 2, 10), T(2024, 3, 10), T(2024, 3, 12), T(2024, 5, 10), None]
+    assert food == list(zip(times, times[1:], [100.0, 101.0, 102.0, 100.0]))
+    cols = [*vintage.OBS_KEY, "cpi_index", "pct_change"]
+    for day in (T(2024, 2, 1), T(2024, 3, 10), T(2024, 3, 11), T(2024, 4, 2), T(2025, 1, 1)):
+        then = vintage.merge_current(None, obs.filter(obs.received_at <= day)).select(cols)
+        assert sorted(map(str, vintage.known_at(spans, F.lit(day).cast("timestamp_ntz")).select(cols).collect())) == sorted(map(str, then.collect()))
