@@ -259,6 +259,63 @@ def layout_shifts(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS)
     return found.groupBy("source.source", "sheet").agg(F.min("source.shift").alias("shift"))
 
 
+def _found_layouts(layouts: Sequence[SheetLayout]) -> list[SheetLayout]:
+    """Where ``arrange`` puts the parts of each sheet."""
+    return [SheetLayout(layout.sheet, code_col=0, name_col=1, header_row=0, date_row=1, data_row=2) for layout in layouts]
+
+
+def find_layouts(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS) -> DataFrame:
+    """Where each data sheet keeps its parts, judged by its cells alone: ``header_row``, ``date_row``, ``code_col``, ``name_col``.
+
+    The date row has the most cells that name a month.  The row above is the header if it says ``Index`` somewhere, else both
+    are one row.  Of the columns left of the first month, the one with the most codes below that row holds the
+    codes, and of the others the one with the most words the names.  Sheets without months, codes or names give no rows.
+    """
+    rows = data_sheet_rows(rows, layouts)
+    # Month names, dates and "Index" all have letters, slashes or dashes next to letters or digits; plain numbers have not.
+    heads = rows.filter(F.exists("cells", lambda c: c.rlike("(?i)index|[0-9]{4}") & c.rlike("[A-Za-z/-]")))
+    is_month = F.transform("cells", lambda c: month_end(c).isNotNull())
+    months = F.size(F.filter(is_month, lambda m: m))
+    first = (F.array_position(is_month, True) - 1).cast("int")
+    says_index = F.exists("cells", lambda c: plain_text(c) == "index")
+    dates = heads.groupBy(*SHEET).agg(
+        F.max(F.when(months > 0, F.struct(months.alias("n"), (-F.col("row_idx")).alias("row"), first.alias("first")))).alias("date"),
+        F.collect_set(F.when(says_index, F.col("row_idx"))).alias("index_rows"),
+    ).filter("date is not null")
+    date_row = -F.col("date.row")
+    header_row = F.when(F.array_contains("index_rows", date_row - 1), date_row - 1).otherwise(date_row)
+    dates = dates.select(*SHEET, header_row.alias("header_row"), date_row.alias("date_row"), F.col("date.first").alias("first"))
+    below = spread_join(rows, dates, SHEET, ["row_idx"]).filter("row_idx > date_row")
+    cells = below.select(*SHEET, "header_row", "date_row", F.posexplode(F.slice("cells", F.lit(1), F.col("first"))).alias("col", "cell")).filter("cell is not null")
+    codes, words = F.count_if(F.col("cell").rlike(r"^[0-9]+(\.0|\+[0-9]+)?$")), F.count_if(F.col("cell").rlike(r"\p{L}{2}"))
+    columns = cells.groupBy(*SHEET, "header_row", "date_row", "col").agg(codes.alias("codes"), words.alias("words"))
+    columns = columns.groupBy(*SHEET, "header_row", "date_row").agg(F.collect_list(F.struct("codes", "words", "col")).alias("columns"))
+    best = lambda columns, count: F.array_max(F.transform(columns, lambda c: F.struct(c[count].alias("n"), (-c["col"]).alias("col"))))
+    columns = columns.withColumn("code", best(F.col("columns"), "codes"))
+    columns = columns.withColumn("name", best(F.filter("columns", lambda c: c["col"] != -F.col("code.col")), "words"))
+    return columns.filter("code.n > 0 and name.n > 0").select(
+        *SHEET, "header_row", "date_row", (-F.col("code.col")).alias("code_col"), (-F.col("name.col")).alias("name_col")
+    )
+
+
+def arrange(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Sheet rows moved to one layout (header, dates, then data; code, name, then values) from where ``found`` has them."""
+    rows = spread_join(rows, found, SHEET, ["row_idx"])
+    data = F.when(F.col("row_idx") > F.col("date_row"), F.col("row_idx") - F.col("date_row") + 1)
+    places = F.array(F.when(F.col("row_idx") == F.col("header_row"), 0), F.when(F.col("row_idx") == F.col("date_row"), 1), data)
+    start = F.greatest("code_col", "name_col") + 2
+    values = F.slice("cells", start, F.greatest(F.size("cells") - start + 1, F.lit(0)))
+    cells = F.concat(F.array(F.get("cells", "code_col"), F.get("cells", "name_col")), values)
+    return rows.select(*SHEET, F.explode(F.array_compact(places)).alias("row_idx"), cells.alias("cells"))
+
+
+def panel_of_any_layout(rows: DataFrame, layouts: Sequence[SheetLayout] = DATA_SHEETS) -> DataFrame:
+    """The long panel of data sheets wherever their rows and columns lie; ``row_idx`` and ``index_col`` are those of ``arrange``."""
+    rows, found = arrange(rows, find_layouts(rows, layouts)), _found_layouts(layouts)
+    months = month_map(classify_columns(header_columns(rows, found)))
+    return long_panel(unpivot_cells(coded_rows(rows, found, keep_cells=True), months))
+
+
 def long_panel(cells: DataFrame) -> DataFrame:
     """Parsed long panel from ``unpivot_cells``: index and percent change as doubles, never rounded."""
     return cells.select(

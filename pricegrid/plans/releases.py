@@ -189,6 +189,12 @@ def shifted_sheet_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels(spark, data_dir).shifted_panel
 
 
+def moved_layout_panel(rows: DataFrame) -> DataFrame:
+    """Series of data sheets whose rows and columns have moved, from ``rows(source, sheet, row_idx, cells)``."""
+    panel = grid.panel_of_any_layout(stage(grid.data_sheet_rows(rows), "moved_sheets"))
+    return panel.select("source", "sheet", "code", "name", "date_month", "cpi_index", "pct_change")
+
+
 def code_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.code_levels(panels(spark, data_dir).division_codes)
 
