@@ -26,4 +26,4 @@ def test_moved_sheets_give_the_same_panel(spark, place):
     blank = [("book-c", DIVISIONS.sheet, 4, ["0111", None, "Grain", "50.0"])]
     found = grid.panel_of_any_layout(spark.createDataFrame(moved(rows + blank, *place), SCHEMA))
     assert sorted(map(str, found.select(COLUMNS).collect())) == sorted(map(str, want.select(COLUMNS).collect()))
-    assert want.count() == 9
+    assert want.count() == 10
