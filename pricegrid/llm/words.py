@@ -54,6 +54,15 @@ def _runs(words: list[bytes], k: int) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def word_hashes(text: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of each word of a text given as bytes, of which ``gaps`` marks those between words."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps, [True]])))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _powers(max(14, len(text).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[text] * power[: len(text)], dtype=np.uint64)])
+    return starts, ends, mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def run_hashes(words: list[bytes], k: int) -> np.ndarray:
     """A 64-bit hash of each run of ``k`` consecutive words, in order; empty with fewer words.
 
