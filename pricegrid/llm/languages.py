@@ -28,8 +28,43 @@ TEXT_WEIGHT = 0.25
 PARENT_WEIGHT = 10.0
 _CELLS = 1 << 16
 
-_HIDDEN = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z#0-9]{1,9};")
-_DECLARED = re.compile(rb"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""")
+# What starts markup, and what ends each kind of it: scripts, styles, comments and plain tags.
+_OPENING = re.compile(rb"(?i)<(?:(script|style)\b|(!--))?|&[a-z#0-9]{1,9};")
+_CLOSING = {
+    b"script": re.compile(rb"(?i)</script\s*>"), b"style": re.compile(rb"(?i)</style\s*>"), b"!--": re.compile(rb"-->"), b"": re.compile(rb">"),
+}
+_HTML_TAG = re.compile(rb"(?i)<html\b[^>]*")
+_LANG = re.compile(rb"""(?i)\slang\s*=\s*["']?([a-z]{2,3})\b""")
+
+
+def visible_text(html: bytes) -> bytes:
+    """A page without scripts, styles, comments, tags and entities, in one pass however broken it is.
+
+    A script, style or comment that never ends counts as a plain tag, and a tag that never ends as text.
+    """
+    kept, start, at, endless = [], 0, 0, set()
+    while found := _OPENING.search(html, at):
+        end = found.end() if found[0].startswith(b"&") else None
+        for kind in ((found[1] or found[2] or b"").lower(), b""):
+            if end is None and kind not in endless:
+                closing = _CLOSING[kind].search(html, found.end())
+                end = closing and closing.end()
+                if end is None:
+                    endless.add(kind)
+        if end is None:
+            at = found.start() + 1
+        else:
+            kept.append(html[start : found.start()])
+            start = at = end
+    return b" ".join([*kept, html[start:]])
+
+
+def declared_language(html: bytes) -> str | None:
+    """The language that the page's own markup names."""
+    for tag in _HTML_TAG.finditer(html):
+        if lang := _LANG.search(tag[0]):
+            return lang[1].lower().decode()
+    return None
 
 
 def _cells(text: bytes) -> np.ndarray:
@@ -64,10 +99,9 @@ def text_evidence(pages: DataFrame, langs: list[str], model: np.ndarray) -> Data
 
     def weigh(page_id, host, html):
         html = html or b""
-        declared = _DECLARED.search(html)
-        cells = _cells(_HIDDEN.sub(b" ", html))
+        cells = _cells(visible_text(html))
         logs = np.array([line[cells].sum(dtype=float) for line in shared.value]) * TEXT_WEIGHT
-        return page_id, host, declared and declared[1].lower().decode(), np.maximum(logs - logs.max(), -50).tolist()
+        return page_id, host, declared_language(html), np.maximum(logs - logs.max(), -50).tolist()
 
     parts = pages.select("page_id", address_parts(F.col("url"))[0].alias("host"), F.col("html").cast("binary"))
     return map_rows(parts, weigh, "page_id long, host string, declared string, text array<double>")
