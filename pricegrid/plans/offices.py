@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.layouts import FOODS_REPORT, GROUPS_REPORT
-from pricegrid.operators import series, vintage, wide
+from pricegrid.operators import chains, phases, series, vintage, wide
 from pricegrid.session import new_work_path
 from pricegrid.sources import tables
 from pricegrid.sources.current_table import CurrentTable
@@ -81,6 +81,16 @@ def inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage.inflation(current(spark, data_dir))
 
 
+def inflation_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When prices of each series began to rise faster or slower: its history in phases of steady monthly change."""
+    return phases.phases(inflation_report(spark, data_dir), vintage.SERIES, "date_month", "monthly_change")
+
+
+def continued_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' whole history under its newest code and name, followed through renamings by its figures."""
+    return chains.continued(tables.index_obs(spark, data_dir))
+
+
 def obs_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that was ever current with the time span in which it was, so that any past report can be reproduced."""
     return vintage.as_known(tables.index_obs(spark, data_dir))
