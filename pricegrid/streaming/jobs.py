@@ -31,7 +31,7 @@ def obs_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) ->
     return spark.readStream.schema(tables.INDEX_OBS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write the batch's rows as partition ``batch_id=<id>``, replacing only that partition."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -42,7 +42,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start(stream: DataFrame, handler, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
@@ -55,11 +55,11 @@ def ingest_workbooks(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = workbooks.decode_workbooks(batch).persist()
-        _write_batch(workbooks.sheet_rows(decoded), sink, batch_id)
-        _write_batch(workbooks.quarantine(decoded), quarantine, batch_id)
+        write_batch(workbooks.sheet_rows(decoded), sink, batch_id)
+        write_batch(workbooks.quarantine(decoded), quarantine, batch_id)
         decoded.unpersist()
 
-    return _start(files, handle, checkpoint, available_now, processing_time)
+    return start(files, handle, checkpoint, available_now, processing_time)
 
 
 def grow_long_groups(
@@ -76,11 +76,11 @@ def grow_long_groups(
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = workbooks.decode_workbooks(batch, row_sheets=workbooks.DATA_SHEET_NAMES).persist()
         panels = ReleasePanels(workbooks.sheet_rows(decoded), group_labels, staged=False)
-        _write_batch(panels.long_groups.select(*LONG_GROUPS_COLS), sink, batch_id)
-        _write_batch(workbooks.quarantine(decoded), quarantine, batch_id)
+        write_batch(panels.long_groups.select(*LONG_GROUPS_COLS), sink, batch_id)
+        write_batch(workbooks.quarantine(decoded), quarantine, batch_id)
         decoded.unpersist()
 
-    return _start(files, handle, checkpoint, available_now, processing_time)
+    return start(files, handle, checkpoint, available_now, processing_time)
 
 
 def maintain_current(
@@ -96,7 +96,7 @@ def maintain_current(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, vintage.merge_current)
 
-    return _start(rows, handle, checkpoint, available_now, processing_time)
+    return start(rows, handle, checkpoint, available_now, processing_time)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
