@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.layouts import FOODS_REPORT, GROUPS_REPORT
-from pricegrid.operators import chains, phases, series, vintage, wide
+from pricegrid.operators import chains, phases, series, sketches, vintage, wide
 from pricegrid.session import new_work_path
 from pricegrid.sources import tables
 from pricegrid.sources.current_table import CurrentTable
@@ -91,6 +91,18 @@ def continued_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.continued(tables.index_obs(spark, data_dir))
 
 
+def first_change_quantiles(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Spread of month-on-month changes as first published, over all offices and months of a code.
+
+    ``table`` keeps a summary of each release month, so later runs need to read only new releases.
+    """
+    table = table or new_work_path(spark, "first_changes")
+    first = vintage.clean_obs(tables.index_obs(spark, data_dir).filter(F.col("date_month") == F.col("release_month")))
+    sketches.add_deliveries(vintage.current_vintage(first), "release_month", ["panel", "code"], "pct_change", table)
+    found = sketches.quantiles(spark, table, ["panel", "code"], [0.1, 0.5, 0.9])
+    return found.select("panel", "code", "n_values", "least", "greatest", *(F.col("quantiles")[i].alias(p) for i, p in enumerate(("p10", "p50", "p90"))))
+
+
 def obs_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that was ever current with the time span in which it was, so that any past report can be reproduced."""
     return vintage.as_known(tables.index_obs(spark, data_dir))

@@ -499,6 +499,11 @@ WORKBOOK_DUPLICATES_SQL = """
 WITH h AS (SELECT path, sha256(content) AS digest FROM workbook_files),
 g AS (SELECT digest, min(path) AS group_path, count(*) AS copies FROM h GROUP BY digest HAVING count(*) > 1)
 SELECT h.path, g.group_path, g.copies FROM h JOIN g USING (digest)"""
+#: The changes whose spread ``first_change_quantiles`` estimates.
+FIRST_CHANGES_SQL = """
+SELECT panel, regexp_replace(code, '\\.0$', '') AS code, arg_max(pct_change, (received_at, coalesce(cpi_index, -1e300), coalesce(pct_change, -1e300))) AS change
+FROM index_obs WHERE code IS NOT NULL AND date_month = release_month
+GROUP BY office, panel, name, release_month, regexp_replace(code, '\\.0$', '') HAVING change IS NOT NULL"""
 
 ORACLE_SQL: dict[str, str] = {
     "coded_rows": CODED_ROWS_SQL,
