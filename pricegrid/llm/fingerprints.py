@@ -98,7 +98,8 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
     apart = [_bits(a, b) for a, b in zip(blocks(F.col("query")), blocks(F.col("fingerprint")), strict=True)]
     # A pair may meet at several blocks; the first one counts.
     first = reduce(lambda later, i: F.when(apart[i] <= most, i).otherwise(later), reversed(range(BLOCKS)), F.lit(BLOCKS))
-    pairs = asked.join(known, ["at", "bits"]).where(F.col("at") == first).withColumn("distance", sum(apart, F.lit(0)).cast("int"))
+    # The flipped blocks are many times larger than the queries whose size the planner knows, so they must not be broadcast.
+    pairs = asked.join(known.hint("merge"), ["at", "bits"]).where(F.col("at") == first).withColumn("distance", sum(apart, F.lit(0)).cast("int"))
     return pairs.where(F.col("distance") <= radius).select("query", "fingerprint", "n", "distance")
 
 

@@ -54,6 +54,15 @@ def test_search_equals_all_pairs(spark, radius):
     assert len(want) >= 50 and sorted((bytes(r.query), bytes(r.fingerprint), r.n, r.distance) for r in found.collect()) == want
 
 
+def test_search_sends_no_flipped_blocks_to_every_task(spark, capsys):
+    table = spark.createDataFrame([(bytes([i] * 32),) for i in range(50)], "fingerprint binary")
+    found = fingerprints.within_radius(table, table)
+    assert len(found.collect()) >= 50
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_versions_are_compared(spark):
     rows = [(100, "a b c", "a b c", 101), (101, None, "x", 102), (102, "A b\nc", None, 100), (200, "A b\nc", "a b", 101)]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, edited string, next_id long, next string")
