@@ -29,3 +29,7 @@ def by_row(exchanges):
 def test_long_divisions_deals_rows_once(spark, plan):
     found = plan(ReleasePanels(spark.createDataFrame([], ROWS)).long_divisions)
     assert len(found) == 3 and not by_row(found)
+
+
+def test_series_catalog_of_release_health_deals_rows_once(spark, plan):
+    assert not by_row(plan(ReleasePanels(spark.createDataFrame([], ROWS)).series_catalog))
