@@ -31,5 +31,10 @@ def test_long_divisions_deals_rows_once(spark, plan):
     assert len(found) == 3 and not by_row(found)
 
 
+def test_pct_change_check_compares_months_inside_the_row(spark, plan):
+    found = plan(ReleasePanels(spark.createDataFrame([], ROWS)).pct_change_check())
+    assert len(found) == 3 and not by_row(found)
+
+
 def test_series_catalog_of_release_health_deals_rows_once(spark, plan):
     assert not by_row(plan(ReleasePanels(spark.createDataFrame([], ROWS)).series_catalog))
