@@ -2,6 +2,7 @@
 
 import pytest
 
+from pricegrid.operators import grid
 from pricegrid.plans.panels import ReleasePanels
 
 ROWS = "source string, sheet string, row_idx int, cells array<string>"
@@ -38,3 +39,7 @@ def test_pct_change_check_compares_months_inside_the_row(spark, plan):
 
 def test_series_catalog_of_release_health_deals_rows_once(spark, plan):
     assert not by_row(plan(ReleasePanels(spark.createDataFrame([], ROWS)).series_catalog))
+
+
+def test_moved_layouts_deal_rows_once(spark, plan):
+    assert not by_row(plan(grid.panel_of_any_layout(spark.createDataFrame([], ROWS))))
