@@ -44,8 +44,8 @@ WORD_CHARACTERS = 3
 SIMILAR = 0.8
 #: Columns with the parities of a line's words.
 PARITIES = ("odd_0", "odd_1", "odd_2", "odd_3")
-#: Words are counted in one of so many texts, and at most so many are listed; this only orders word pairs by how rare they are.
-COUNTED, COMMON = 50, 200_000
+#: Words that occur so often in the corpus are common; at most so many are listed, which only orders word pairs by how rare they are.
+OFTEN, COMMON = 100, 200_000
 #: Blocks are exchanged in so many parts per million documents, at least ``LEAST_PARTS``.
 PARTS_PER_MILLION, LEAST_PARTS = 512, 16
 # Bytes of text worked on at once, and blocks collected before they are sent.
@@ -141,14 +141,37 @@ def sketches(shapes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
 
 
 def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of words that some texts share, and how common each is on a logarithmic scale."""
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0).select(F.col("text").cast("binary"))
-    own = lambda text: (np.unique(split_lines([text]).shapes).view(np.int64).tolist(),)
-    counts = map_rows(some, own, "words array<long>").select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    rows = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    """Sorted hashes of the common words of all texts, and how common each is on a logarithmic scale."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def total():
+            words, n = map(np.concatenate, zip(*held, strict=True))
+            words, of = np.unique(words, return_inverse=True)
+            return words, np.bincount(of, n, len(words)).astype(np.int64)
+
+        held, size = [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                held.append(np.unique(split_lines(batch["text"].slice(at, 64).to_pylist()).shapes, return_counts=True))
+                size += len(held[-1][0])
+                if size > _SENT:
+                    held = [total()]
+                    size = len(held[0][0])
+                    if size > _SENT // 2:
+                        yield listed(*held.pop())
+                        size = 0
+        if held:
+            yield listed(*total())
+
+    def listed(words, n):
+        return pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
     words, n = rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
     order = np.argsort(words)
-    return words[order], np.log2(n[order]).astype(np.uint64) + np.uint64(1)
+    # Two of these levels are added up in six bits.
+    return words[order], np.minimum(np.log2(n[order] / OFTEN).astype(np.uint64) + np.uint64(1), np.uint64(31))
 
 
 def blocks(lines: Lines, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -182,3 +182,10 @@ def test_repeats_leave_a_long_text_in_one_pass(spark):
     assert {(r.doc_id, r.text, r.n_lines) for r in found.collect()} == {
         (1, "\n".join([one, "", "short", other]), 6), (1, None, 0), (2, "", 1), (3, "\n", 2)
     }
+
+
+def test_common_words_are_counted_in_all_texts(spark):
+    rows = [(f"everywhere {'often' if i % 2 else 'seldom' * (i % 3)} {'x' * i}",) for i in range(2 * lines.OFTEN)]
+    docs = spark.createDataFrame(rows, "text string").selectExpr("cast(text as binary) as text")
+    known, levels = lines.common_words(docs)
+    assert dict(zip(known.tolist(), levels.tolist())) == dict(zip(run_hashes([b"everywhere", b"often"], 1).tolist(), [2, 1]))
