@@ -250,12 +250,23 @@ def _grouped(blocks: np.ndarray, refs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return blocks, refs, np.repeat(refs[firsts], sizes), np.repeat(sizes, sizes)
 
 
+def squeezed(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as the steps between them, all first bytes before all second ones, which compresses well."""
+    return np.diff(ascending.astype(np.uint32), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def restored(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def shared_blocks(docs: DataFrame) -> DataFrame:
     """``block``, ``ref`` and ``hub`` for each long line and block that another line has too; ``hub`` is one of these lines,
     and ``more`` tells whether there may be more than two.
 
     Tasks send the blocks packed, one row per task and range of blocks.  Lines that meet within a task are listed there, and only one
-    of them is sent, so a block may belong to any number of lines.
+    of them is sent, so a block may belong to any number of lines.  Of a block's hash the range and 32 more bits count; where these
+    agree by chance, lines are compared in vain.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs))
     bits = max(LEAST_PARTS, docs.count() * PARTS_PER_MILLION // 10**6).bit_length()
@@ -265,12 +276,12 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
         def packed():
             found, refs, hubs, sizes = _grouped(*map(np.concatenate, zip(*held, strict=True)))
             met = sizes > 1
-            rows = [(int(found[met][0] >> np.uint64(64 - bits)), found[met].tobytes(), refs[met].tobytes(), hubs[met].tobytes())] if met.any() else []
+            rows = [(int(found[met][0] >> np.uint64(32)), found[met].tobytes(), refs[met].tobytes(), hubs[met].tobytes())] if met.any() else []
             sent = refs == hubs
             found, refs = found[sent], refs[sent]
-            parts = found >> np.uint64(64 - bits)
+            parts = found >> np.uint64(32)
             cuts = np.flatnonzero(np.diff(parts, prepend=parts[:1] + np.uint64(1)))
-            rows += [(int(parts[a]), found[a:b].tobytes(), refs[a:b].tobytes(), None) for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True)]
+            rows += [(int(parts[a]), squeezed(found[a:b]), refs[a:b].tobytes(), None) for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True)]
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
         held, size = [], 0
@@ -279,7 +290,7 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
                 lines = split_lines(batch["text"].slice(at, 64).to_pylist())
                 if lines.long.any():
                     found, owners = blocks(lines, common.value)
-                    held.append((found, line_keys(lines)[owners, 0].view(np.int64)))
+                    held.append((found >> np.uint64(32 - bits), line_keys(lines)[owners, 0].view(np.int64)))
                     size += len(found)
                 if size > _SENT:
                     yield packed()
@@ -299,15 +310,16 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(batch.num_rows):
                 own, *packed = (c[at].as_py() for c in batch.columns)
-                found, refs, hubs = (None if p is None else np.frombuffer(p, kind) for p, kind in zip(packed, (np.uint64, np.int64, np.int64), strict=True))
+                found, refs, hubs = packed
+                refs = np.frombuffer(refs, np.int64)
                 if hubs is not None:
-                    yield listed(found, refs, hubs, np.ones(len(refs), bool))
+                    yield listed(np.frombuffer(found, np.uint64), refs, np.frombuffer(hubs, np.int64), np.ones(len(refs), bool))
                     continue
                 if own != part and held:
                     yield met()
                     held = []
                 part = own
-                held.append((found, refs))
+                held.append((restored(found) | np.uint64(own << 32), refs))
         if held:
             yield met()
 

@@ -1,4 +1,5 @@
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -189,3 +190,9 @@ def test_common_words_are_counted_in_all_texts(spark):
     docs = spark.createDataFrame(rows, "text string").selectExpr("cast(text as binary) as text")
     known, levels = lines.common_words(docs)
     assert dict(zip(known.tolist(), levels.tolist())) == dict(zip(run_hashes([b"everywhere", b"often"], 1).tolist(), [2, 1]))
+
+
+def test_blocks_travel_in_three_bytes():
+    found = np.sort(np.random.default_rng(5).integers(0, 1 << 32, 20_000, dtype=np.uint64))
+    packed = lines.squeezed(found | np.uint64(7 << 32))
+    assert (lines.restored(packed) == found).all() and len(zlib.compress(packed, 1)) < 3.1 * len(found)
