@@ -49,7 +49,7 @@ OFTEN, COMMON = 100, 200_000
 #: Blocks are exchanged in so many parts per million documents, at least ``LEAST_PARTS``.
 PARTS_PER_MILLION, LEAST_PARTS = 512, 16
 # Bytes of text worked on at once, and blocks collected before they are sent.
-_PIECE, _SENT = 1 << 20, 1 << 20
+_PIECE, _SENT = 1 << 20, 1 << 19
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 or c == 10 else 32 for c in range(256))
 # Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters in UTF-8.
 _UNSPACED = re.compile(
