@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pricegrid.llm.links import components, with_totals
 from pricegrid.llm.words import LOWER, map_rows, mix, word_hashes
 from pricegrid.session import ship_package
-from pricegrid.sources.staging import stage
+from pricegrid.sources.staging import free_exchanges, stage
 from pricegrid.sources.tables import read_table
 
 #: Lines with fewer words, not counting numbers, are only compared for equality.
@@ -49,7 +49,7 @@ OFTEN, COMMON = 100, 200_000
 #: Blocks are exchanged in so many parts per million documents, at least ``LEAST_PARTS``.
 PARTS_PER_MILLION, LEAST_PARTS = 512, 16
 # Bytes of text worked on at once, and blocks collected before they are sent.
-_PIECE, _SENT = 1 << 20, 1 << 19
+_PIECE, _SENT = 1 << 18, 1 << 19
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 or c == 10 else 32 for c in range(256))
 # Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters in UTF-8.
 _UNSPACED = re.compile(
@@ -209,6 +209,11 @@ def blocks(lines: Lines, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndar
     return np.concatenate([*found, *simhash]), np.concatenate([*of, *([voted] * 4)])
 
 
+def line_refs(keys: np.ndarray) -> np.ndarray:
+    """The 40 bits of each line's key that travel with its blocks.  Where different lines share them, more pairs are compared."""
+    return (keys[:, 0] & np.uint64((1 << 40) - 1)).view(np.int64)
+
+
 def keyed_lines(docs: DataFrame) -> DataFrame:
     """Every line with words: ``doc_id``, ``text_id``, ``line``, ``key`` (equal for copies) and the form of long lines.
 
@@ -231,7 +236,7 @@ def keyed_lines(docs: DataFrame) -> DataFrame:
                 odd = parities(lines).view(np.int64)
                 columns = [
                     part["doc_id"].take(pa.array(lines.text)), part["text_id"].take(pa.array(lines.text)), pa.array(lines.line, pa.int32()),
-                    pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(keys[:, 0].view(np.int64)),
+                    pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(line_refs(keys)),
                     pa.array(np.where(lines.long, lines.sizes, 0), pa.int32()), *map(pa.array, odd.T.copy()),
                 ]
                 yield pa.record_batch(columns, names=["doc_id", "text_id", "line", "key", "ref", "size", *PARITIES])
@@ -260,6 +265,17 @@ def restored(packed: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
+def short_refs(refs: np.ndarray) -> bytes:
+    """The five bytes of each ref that are in use."""
+    return refs.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def long_refs(packed: bytes) -> np.ndarray:
+    octets = np.zeros((len(packed) // 5, 8), np.uint8)
+    octets[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return octets.view(np.int64)[:, 0]
+
+
 def shared_blocks(docs: DataFrame) -> DataFrame:
     """``block``, ``ref`` and ``hub`` for each long line and block that another line has too; ``hub`` is one of these lines,
     and ``more`` tells whether there may be more than two.
@@ -276,12 +292,12 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
         def packed():
             found, refs, hubs, sizes = _grouped(*map(np.concatenate, zip(*held, strict=True)))
             met = sizes > 1
-            rows = [(int(found[met][0] >> np.uint64(32)), found[met].tobytes(), refs[met].tobytes(), hubs[met].tobytes())] if met.any() else []
+            rows = [(int(found[met][0] >> np.uint64(32)), found[met].tobytes(), short_refs(refs[met]), short_refs(hubs[met]))] if met.any() else []
             sent = refs == hubs
             found, refs = found[sent], refs[sent]
             parts = found >> np.uint64(32)
             cuts = np.flatnonzero(np.diff(parts, prepend=parts[:1] + np.uint64(1)))
-            rows += [(int(parts[a]), squeezed(found[a:b]), refs[a:b].tobytes(), None) for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True)]
+            rows += [(int(parts[a]), squeezed(found[a:b]), short_refs(refs[a:b]), None) for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True)]
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
         held, size = [], 0
@@ -290,7 +306,7 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
                 lines = split_lines(batch["text"].slice(at, 64).to_pylist())
                 if lines.long.any():
                     found, owners = blocks(lines, common.value)
-                    held.append((found >> np.uint64(32 - bits), line_keys(lines)[owners, 0].view(np.int64)))
+                    held.append((found >> np.uint64(32 - bits), line_refs(line_keys(lines))[owners]))
                     size += len(found)
                 if size > _SENT:
                     yield packed()
@@ -311,9 +327,9 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
             for at in range(batch.num_rows):
                 own, *packed = (c[at].as_py() for c in batch.columns)
                 found, refs, hubs = packed
-                refs = np.frombuffer(refs, np.int64)
+                refs = long_refs(refs)
                 if hubs is not None:
-                    yield listed(np.frombuffer(found, np.uint64), refs, np.frombuffer(hubs, np.int64), np.ones(len(refs), bool))
+                    yield listed(np.frombuffer(found, np.uint64), refs, long_refs(hubs), np.ones(len(refs), bool))
                     continue
                 if own != part and held:
                     yield met()
@@ -389,16 +405,28 @@ def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return known.join(joined, "component", "left").select("key", F.coalesce("least", "component").alias("component"))
 
 
+def pairs_apart(rows: DataFrame) -> DataFrame:
+    """Pairs ``(x, y)`` of lines of one block in different groups that may be similar, other than those with the block's hub."""
+    # Both sides are renamed alike, so that Spark sends the rows once for both.
+    one, other = (rows.select(*(F.col(c).alias(f"{side}_{c}") for c in rows.columns)) for side in ("one", "other"))
+    apart = (F.col("one_group") < F.col("other_group")) & (F.col("one_ref") != F.col("other_hub")) & (F.col("one_hub") != F.col("other_ref"))
+    pairs = one.join(other, (F.col("one_block") == F.col("other_block")) & apart & may_be_similar(F.col("one_form"), F.col("other_form")))
+    return pairs.select(F.col("one_ref").alias("x"), F.col("other_ref").alias("y"))
+
+
 def line_groups(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """``(key, component)`` of the long lines in ``distinct`` that are similar to another one."""
     shared = stage(shared_blocks(docs), "blocks")
+    free_exchanges(docs.sparkSession)
     forms = distinct.where("size > 0").select("ref", "key", F.struct("size", *PARITIES).alias("form"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``(x, y)`` of lines that are similar, as keys ``(a, b)``."""
         both = pairs.distinct().join(forms.toDF("x", "a", "form_a"), "x").join(forms.toDF("y", "b", "form_b"), "y")
         near = both.where(may_be_similar(F.col("form_a"), F.col("form_b")) & (F.col("a") != F.col("b")))
-        return stage(confirmed(near.select("a", "b"), distinct, docs), "line-links")
+        links = stage(confirmed(near.select("a", "b"), distinct, docs), "line-links")
+        free_exchanges(docs.sparkSession)
+        return links
 
     groups = stage(components(linked(shared.where("ref != hub").select(F.col("hub").alias("x"), F.col("ref").alias("y")))).toDF("key", "component"), "line-groups")
     # Where all lines of a block are in one group by now, or there are only two, nothing is left to compare.
@@ -406,10 +434,8 @@ def line_groups(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     totals = [F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("lines")]
     rows = with_totals(shared.where("more").drop("more").join(group, "ref"), ["block"], *totals, where="lines > 2 and least != most")
     rows = stage(rows.select("block", "ref", "hub", "group").join(forms.drop("key"), "ref"), "open-blocks")
-    other = rows.select(*(F.col(c).alias(f"other_{c}") for c in rows.columns))
-    apart = (F.col("group") < F.col("other_group")) & (F.col("ref") != F.col("other_hub")) & (F.col("hub") != F.col("other_ref"))
-    pairs = rows.join(other, (F.col("block") == F.col("other_block")) & apart & may_be_similar(F.col("form"), F.col("other_form")))
-    more = linked(pairs.select(F.col("ref").alias("x"), F.col("other_ref").alias("y")))
+    free_exchanges(docs.sparkSession)
+    more = linked(pairs_apart(rows))
     return groups if more.isEmpty() else stage(merged_groups(groups, more), "line-groups")
 
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from pricegrid.llm import lines
 from pricegrid.llm.words import run_hashes
+from pricegrid.sources.staging import stage
 
 words = st.lists(st.sampled_from("abc"), max_size=12)
 
@@ -196,3 +197,21 @@ def test_blocks_travel_in_three_bytes():
     found = np.sort(np.random.default_rng(5).integers(0, 1 << 32, 20_000, dtype=np.uint64))
     packed = lines.squeezed(found | np.uint64(7 << 32))
     assert (lines.restored(packed) == found).all() and len(zlib.compress(packed, 1)) < 3.1 * len(found)
+
+
+def test_refs_travel_in_five_bytes():
+    refs = lines.line_refs(lines.line_keys(split("one line of six words here\nanother line of seven words is here")))
+    packed = lines.short_refs(refs)
+    assert len(packed) == 10 and (lines.long_refs(packed) == refs).all() and len(set(refs.tolist())) == 2
+
+
+def test_lines_of_a_block_travel_once_to_be_paired(spark):
+    form = "named_struct('size', 9, 'odd_0', 0L, 'odd_1', 0L, 'odd_2', 0L, 'odd_3', 0L)"
+    rows = stage(spark.range(4).selectExpr("1L as block", "id as ref", "0L as hub", "id div 2 as group", f"{form} as form"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pairs = lines.pairs_apart(rows)
+    found = sorted(map(tuple, pairs.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert found == [(1, 2), (1, 3)]
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
