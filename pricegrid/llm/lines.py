@@ -12,11 +12,12 @@ Candidates are lines that share a block:
   common, and in any order that is the same for all lines they share one among the first two fifths of either's.  No
   similar pair is missed.
 
-Most blocks belong to one line only.  They are found out by a compact exchange of 16 bytes per block before
-any row is made of them.  Lengths and the parity of word counts then refuse most candidates without looking at their texts.
+Most blocks belong to one line only, or to lines that have a word pair in common by chance.  They are found out by a compact exchange
+before any row is made of them: where the numbers of words before and after the pair differ by more than the edits allowed, lines are not
+similar by way of this pair.  Lengths and the parity of word counts then refuse most candidates without looking at their texts.
 
-In a block shared by many lines, all are first compared with one of them, and then only those that are not yet in one group
-with each other.
+In a block shared by many lines that may all be similar, all are first compared with one of them, and then only those that are not yet
+in one group with each other.
 """
 
 from __future__ import annotations
@@ -48,8 +49,15 @@ PARITIES = ("odd_0", "odd_1", "odd_2", "odd_3")
 OFTEN, COMMON = 100, 200_000
 #: Blocks are exchanged in so many parts per million documents, at least ``LEAST_PARTS``.
 PARTS_PER_MILLION, LEAST_PARTS = 512, 16
-# Bytes of text worked on at once, and blocks collected before they are sent.
-_PIECE, _SENT = 1 << 18, 1 << 19
+#: Lines that meet in a block are listed as pairs, if these are no more than so many for each line and the lines no more than
+#: ``SEARCHED``.  Otherwise all are first compared with one of them.
+PAIRED, SEARCHED = 8, 4096
+#: Bits that mark the lines whose texts are wanted, 8 MB in all.
+MARKS = 1 << 26
+# Spreads the lines of a text over these bits.
+_STEP = 0x9E3779B1
+# Bytes of text worked on at once, and counts and blocks collected before they are sent.
+_PIECE, _SENT, _PACKED = 1 << 18, 1 << 19, 1 << 18
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 or c == 10 else 32 for c in range(256))
 # Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters in UTF-8.
 _UNSPACED = re.compile(
@@ -176,6 +184,14 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(lines: Lines, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Block hashes of the long lines and, for each, the position of its line."""
+    return placed_blocks(lines, common)[:2]
+
+
+def placed_blocks(lines: Lines, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block hashes of the long lines and, for each, the position of its line and how many words stand before the pair.
+
+    Blocks of a SimHash have no place in the line; all its words count as standing before them.
+    """
     known, weights = common
     owners = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
     inside = lines.long[owners]
@@ -192,8 +208,9 @@ def blocks(lines: Lines, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndar
     words = lines.words[inside]
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
     together = owners[:-1] == owners[1:]
+    before = (np.arange(len(lines.words)) - np.repeat(lines.starts, lines.sizes))[inside][:-1][together]
     pairs, owned, common_to = pairs[together], owners[:-1][together], (weight[:-1] + weight[1:])[together]
-    found, of = [], []
+    found, of, heads = [], [], []
     for at in range(0, len(lines.sizes), 1 << 12):
         # One sort by line, commonness and hash; the last bits tell the pair's position.
         start, end = np.searchsorted(owned, (at, at + (1 << 12)))
@@ -206,7 +223,8 @@ def blocks(lines: Lines, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndar
         chosen = order[place - np.searchsorted(own, own) <= first[own]]
         found.append(pairs[chosen])
         of.append(owned[chosen])
-    return np.concatenate([*found, *simhash]), np.concatenate([*of, *([voted] * 4)])
+        heads.append(before[chosen])
+    return np.concatenate([*found, *simhash]), np.concatenate([*of, *([voted] * 4)]), np.concatenate([*heads, *([lines.sizes[voted]] * 4)])
 
 
 def line_refs(keys: np.ndarray) -> np.ndarray:
@@ -244,25 +262,112 @@ def keyed_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, text_id long, line int, key binary, ref long, size int, " + ", ".join(f"{c} long" for c in PARITIES))
 
 
-def _grouped(blocks: np.ndarray, refs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of block and line in order, with the first line of each block and how many share it."""
-    order = np.lexsort((refs, blocks))
-    blocks, refs = blocks[order], refs[order]
-    new = np.flatnonzero((np.diff(blocks, prepend=0) != 0) | (np.diff(refs, prepend=0) != 0) | (np.arange(len(blocks)) == 0))
-    blocks, refs = blocks[new], refs[new]
-    firsts = np.flatnonzero((np.diff(blocks, prepend=0) != 0) | (np.arange(len(blocks)) == 0))
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """The number of the run that each row belongs to; a run ends where any of the columns changes."""
+    new = np.zeros(len(columns[0]), bool)
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.cumsum(new)
+
+
+def _met(blocks: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """The order of the rows by block and, where several rows share one, by the other columns."""
+    order = np.argsort(blocks)
+    same = np.diff(blocks[order]) == 0
+    again = np.flatnonzero(np.concatenate([same, [False]]) | np.concatenate([[False], same]))
+    rows = order[again]
+    order[again] = rows[np.lexsort([*(c[rows] for c in reversed(columns)), blocks[rows]])]
+    return order
+
+
+def merged(blocks: np.ndarray, refs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows in order, with the first line that has a block in the same place, and how many have it there."""
+    order = _met(blocks, places, refs)
+    blocks, refs, places = blocks[order], refs[order], places[order]
+    new = np.flatnonzero(np.diff(_runs(blocks, places, refs), prepend=-1))
+    blocks, refs, places = blocks[new], refs[new], places[new]
+    firsts = np.flatnonzero(np.diff(_runs(blocks, places), prepend=-1))
     sizes = np.diff(firsts, append=len(blocks))
-    return blocks, refs, np.repeat(refs[firsts], sizes), np.repeat(sizes, sizes)
+    return blocks, refs, places, np.repeat(refs[firsts], sizes), np.repeat(sizes, sizes)
+
+
+def neighbours(blocks: np.ndarray, refs: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that may have a similar line in their block, and the number of the group that each is in.
+
+    If two lines are similar, one of the word pairs by which they meet has no edit, and there are at least as many edits as the numbers
+    of words before it and after it differ.  Rows of a block between which these numbers leave a gap are in different groups.
+    """
+    order = np.argsort(blocks)
+    same = np.diff(blocks[order]) == 0
+    rows = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    groups = blocks[rows]
+    for measure in (heads + tails, heads, tails, heads - tails) * 2:
+        order = np.lexsort((measure[rows], groups))
+        rows, groups = rows[order], groups[order]
+        firsts = np.flatnonzero(np.diff(_runs(groups), prepend=-1))
+        longest = np.maximum.reduceat((heads + tails)[rows], firsts) if len(rows) else firsts
+        most = np.repeat((longest * (1 - SIMILAR) + 1e-9).astype(np.int64), np.diff(firsts, append=len(rows)))
+        new = np.diff(measure[rows], prepend=0) > most
+        new[firsts] = True
+        groups = np.cumsum(new)
+        # A group needs two different lines.
+        firsts = np.flatnonzero(new)
+        ends = (np.minimum.reduceat(refs[rows], firsts), np.maximum.reduceat(refs[rows], firsts)) if len(rows) else (firsts, firsts)
+        kept = np.repeat(ends[0] != ends[1], np.diff(firsts, append=len(rows)))
+        rows, groups = rows[kept], groups[kept]
+    return rows, groups
+
+
+def close_pairs(groups: np.ndarray, refs: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of each two rows of a group that may be similar, the smaller ref first, and which rows are in groups with too many such pairs.
+
+    ``groups`` counts them from 0, in order.  Those with more than ``PAIRED`` pairs for each row, or very many rows, have none listed.
+    """
+    sizes, firsts = heads + tails, np.flatnonzero(np.diff(groups, prepend=-1))
+    members = np.diff(firsts, append=len(groups))
+    dense, met = members > SEARCHED, np.zeros(len(members), np.int64)
+    rows, found, step = np.arange(len(groups)), [np.zeros((2, 0), np.int64)], 0
+    while len(rows):
+        # From time to time, groups that are done leave.
+        if step & (step - 1) == 0:
+            rows = rows[(members > step)[groups[rows]] & ~dense[groups[rows]]]
+        step += 1
+        one, other = rows[:-step], rows[step:]
+        together = groups[one] == groups[other]
+        one, other = one[together], other[together]
+        if not len(one):
+            break
+        most = (np.maximum(sizes[one], sizes[other]) * (1 - SIMILAR) + 1e-9).astype(np.int64)
+        near = (refs[one] != refs[other]) & (np.abs(heads[one] - heads[other]) + np.abs(tails[one] - tails[other]) <= most)
+        found.append(np.stack([one[near], other[near]]))
+        met += np.bincount(groups[one[near]], minlength=len(met))
+        full = (met > PAIRED * members) & ~dense
+        if full.any():
+            dense |= full
+            rows = rows[~dense[groups[rows]]]
+    one, other = np.concatenate(found, axis=1)
+    listed = ~dense[groups[one]]
+    one, other = one[listed], other[listed]
+    swap = refs[one] > refs[other]
+    return np.where(swap, other, one), np.where(swap, one, other), dense[groups]
 
 
 def squeezed(ascending: np.ndarray) -> bytes:
     """Ascending 32-bit numbers as the steps between them, all first bytes before all second ones, which compresses well."""
-    return np.diff(ascending.astype(np.uint32), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return by_bytes(np.diff(ascending.astype(np.uint32), prepend=np.uint32(0)))
 
 
 def restored(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
-    return np.cumsum(steps, dtype=np.uint64)
+    return np.cumsum(from_bytes(packed), dtype=np.uint64)
+
+
+def by_bytes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
 
 
 def short_refs(refs: np.ndarray) -> bytes:
@@ -277,27 +382,32 @@ def long_refs(packed: bytes) -> np.ndarray:
 
 
 def shared_blocks(docs: DataFrame) -> DataFrame:
-    """``block``, ``ref`` and ``hub`` for each long line and block that another line has too; ``hub`` is one of these lines,
-    and ``more`` tells whether there may be more than two.
+    """Lines that may be similar, as pairs ``ref`` and ``hub``, with the ``block`` in which they meet.
+
+    Where many lines meet in a block, each has one row there with the same ``hub``, one of them, and ``more`` is true: any two may be similar.
 
-    Tasks send the blocks packed, one row per task and range of blocks.  Lines that meet within a task are listed there, and only one
-    of them is sent, so a block may belong to any number of lines.  Of a block's hash the range and 32 more bits count; where these
-    agree by chance, lines are compared in vain.
+    Tasks send the blocks packed, one row per task and range of blocks.  Lines that have a block in the same place within a task are
+    listed there if they are many, and only one of them is sent, so a block may belong to any number of lines.  Of a block's hash the range and 32 more
+    bits count; where these agree by chance, lines are compared in vain.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs))
     bits = max(LEAST_PARTS, docs.count() * PARTS_PER_MILLION // 10**6).bit_length()
-    names, kinds = ["part", "blocks", "refs", "hubs"], [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    names = ["part", "blocks", "refs", "hubs", "heads", "tails"]
+    kinds = [pa.int64(), *[pa.binary()] * 5]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed():
-            found, refs, hubs, sizes = _grouped(*map(np.concatenate, zip(*held, strict=True)))
-            met = sizes > 1
-            rows = [(int(found[met][0] >> np.uint64(32)), found[met].tobytes(), short_refs(refs[met]), short_refs(hubs[met]))] if met.any() else []
-            sent = refs == hubs
-            found, refs = found[sent], refs[sent]
+            found, refs, places, hubs, sizes = merged(*map(np.concatenate, zip(*held, strict=True)))
+            met = sizes > PAIRED
+            rows = [(int(found[met][0] >> np.uint64(32)), found[met].tobytes(), short_refs(refs[met]), short_refs(hubs[met]), None, None)] if met.any() else []
+            sent = ~met | (refs == hubs)
+            found, refs, places, met = found[sent], refs[sent], places[sent], met[sent]
+            # The last bit tells whether the line stands for others.
+            heads, tails = (places >> 32) << 1 | met, places & 0xFFFFFFFF
             parts = found >> np.uint64(32)
             cuts = np.flatnonzero(np.diff(parts, prepend=parts[:1] + np.uint64(1)))
-            rows += [(int(parts[a]), squeezed(found[a:b]), short_refs(refs[a:b]), None) for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True)]
+            for a, b in zip(cuts, [*cuts[1:], len(found)], strict=True):
+                rows.append((int(parts[a]), squeezed(found[a:b]), short_refs(refs[a:b]), None, by_bytes(heads[a:b]), by_bytes(tails[a:b])))
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
         held, size = [], 0
@@ -305,10 +415,10 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 64):
                 lines = split_lines(batch["text"].slice(at, 64).to_pylist())
                 if lines.long.any():
-                    found, owners = blocks(lines, common.value)
-                    held.append((found >> np.uint64(32 - bits), line_refs(line_keys(lines))[owners]))
+                    found, owners, heads = placed_blocks(lines, common.value)
+                    held.append((found >> np.uint64(32 - bits), line_refs(line_keys(lines))[owners], heads << 32 | lines.sizes[owners] - heads))
                     size += len(found)
-                if size > _SENT:
+                if size > _PACKED:
                     yield packed()
                     held, size = [], 0
         if held:
@@ -319,27 +429,43 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
             return pa.record_batch([pa.array(found.view(np.int64)), pa.array(refs), pa.array(hubs), pa.array(more)], names=["block", "ref", "hub", "more"])
 
         def met():
-            found, refs, hubs, sizes = _grouped(*map(np.concatenate, zip(*held, strict=True)))
-            return listed(*(x[sizes > 1] for x in (found, refs, hubs, sizes > 2)))
+            found, refs, heads, tails = map(np.concatenate, zip(*held, strict=True))
+            several, heads = heads & 1 > 0, heads >> 1
+            rows, groups = neighbours(found, refs, heads, tails)
+            # Lines that stand for others meet all lines of their group by way of a hub.
+            crowd = np.zeros(len(found) + 1, bool)
+            crowd[groups[several[rows]]] = True
+            large = crowd[groups]
+            few = np.flatnonzero(~large)
+            small = rows[few]
+            one, other, dense = close_pairs(_runs(groups[few]), refs[small], heads[small], tails[small])
+            large[few[dense]] = True
+            yield listed(found[small[one]], refs[small[other]], refs[small[one]], np.zeros(len(one), bool))
+            rows, groups = rows[large], groups[large]
+            order = np.lexsort((refs[rows], groups))
+            rows, groups = rows[order], groups[order]
+            firsts = np.flatnonzero(np.diff(groups, prepend=-1))
+            hubs = np.repeat(refs[rows[firsts]], np.diff(firsts, append=len(rows)))
+            new = np.diff(_runs(groups, refs[rows]), prepend=-1) > 0
+            yield listed(found[rows[new]], refs[rows[new]], hubs[new], np.ones(new.sum(), bool))
 
         part, held = None, []
         for batch in batches:
             for at in range(batch.num_rows):
-                own, *packed = (c[at].as_py() for c in batch.columns)
-                found, refs, hubs = packed
+                own, found, refs, hubs, *places = (c[at].as_py() for c in batch.columns)
                 refs = long_refs(refs)
                 if hubs is not None:
                     yield listed(np.frombuffer(found, np.uint64), refs, long_refs(hubs), np.ones(len(refs), bool))
                     continue
                 if own != part and held:
-                    yield met()
+                    yield from met()
                     held = []
                 part = own
-                held.append((restored(found) | np.uint64(own << 32), refs))
+                held.append((restored(found) | np.uint64(own << 32), refs, *(from_bytes(p).astype(np.int64) for p in places)))
         if held:
-            yield met()
+            yield from met()
 
-    sent = docs.select("text").mapInArrow(send, "part long, blocks binary, refs binary, hubs binary")
+    sent = docs.select("text").mapInArrow(send, "part long, blocks binary, refs binary, hubs binary, heads binary, tails binary")
     return sent.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "block long, ref long, hub long, more boolean")
 
 
@@ -375,20 +501,43 @@ def may_be_similar(a: Column, b: Column) -> Column:
     return (F.abs(a["size"] - b["size"]) <= most) & (changed <= 2 * most)
 
 
+def texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_id``, ``line`` and ``words`` of the lines at ``places``, and of some others.
+
+    Documents stay where they are.  Every task gets ``MARKS`` bits that tell which lines may be wanted; where many are, more others come along.
+    """
+    bit = F.col("text_id").bitwiseXOR(F.col("line").cast("long") * _STEP).bitwiseAND(MARKS - 1).alias("bit")
+    found = places.select(bit).groupBy(F.expr("shiftright(bit, 6)").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
+    marks = np.zeros(MARKS >> 6, np.int64)
+    marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    marks = docs.sparkSession.sparkContext.broadcast(marks)
+    names = ["doc_id", "text_id", "line", "words"]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, at, words = [], [], []
+            for i, (text_id, text) in enumerate(zip(batch["text_id"].to_pylist(), batch["text"], strict=True)):
+                text = text.as_py()
+                bits = (np.arange(text.count(b"\n") + 1) * _STEP ^ text_id) & (MARKS - 1)
+                wanted = np.flatnonzero(marks.value[bits >> 6] >> (bits & 63) & 1)
+                if len(wanted):
+                    lines = text.split(b"\n")
+                    rows += [i] * len(wanted)
+                    at += wanted.tolist()
+                    words += [b" ".join(line_words(lines[k])[0]) for k in wanted]
+            ids = (batch[c].take(pa.array(rows, pa.int64())) for c in names[:2])
+            yield pa.record_batch([*ids, pa.array(at, pa.int32()), pa.array(words, pa.binary())], names=names)
+
+    return docs.mapInArrow(pick, "doc_id long, text_id long, line int, words binary")
+
+
 def confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of line keys whose lines are similar, compared word by word."""
     pairs = stage(pairs.distinct(), "line-pairs")
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    places = distinct.join(keys, "key").groupBy("first.doc_id", "first.text_id").agg(F.collect_list(F.struct("key", "first.line")).alias("wanted"))
-
-    def pick(text, wanted):
-        lines = (text or b"").split(b"\n")
-        return ([{"key": w["key"], "words": b" ".join(line_words(lines[w["line"]])[0])} for w in wanted],)
-
-    # Few lines are wanted in all; as long as their list is small, documents stay where they are.
-    texts = docs.join(stage(places, "places"), ["doc_id", "text_id"])
-    texts = map_rows(texts.select("text", "wanted"), pick, "lines array<struct<key: binary, words: binary>>")
-    texts = stage(texts.select(F.inline("lines")).dropDuplicates(["key"]), "line-texts")
+    places = stage(distinct.join(keys, "key").select("key", "first.*"), "places")
+    texts = texts_at(places, docs).join(places, ["doc_id", "text_id", "line"]).select("key", "words")
+    texts = stage(texts.dropDuplicates(["key"]), "line-texts")
     both = pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b").select("a", "b", "words_a", "words_b")
     compared = map_rows(both, lambda a, b, x, y: (a, b, similar(x.split(), y.split())), "a binary, b binary, similar boolean")
     return compared.where("similar").select("a", "b")
@@ -455,7 +604,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     kept = with_totals(kept.select("key", "n", "first", "group"), ["group"], F.min("first").alias("kept"), F.sum("n").alias("all"), where="all > 1")
     repeats = lines.select("doc_id", "text_id", "line", "key").join(kept.select("key", "kept"), "key")
     repeats = repeats.where(~F.struct("doc_id", "text_id", "line").eqNullSafe(F.col("kept")))
-    return stage(repeats.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set("line")).alias("repeats")), "repeats")
+    repeats = stage(repeats.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set("line")).alias("repeats")), "repeats")
+    free_exchanges(docs.sparkSession)
+    return repeats
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

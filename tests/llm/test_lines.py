@@ -215,3 +215,52 @@ def test_lines_of_a_block_travel_once_to_be_paired(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert found == [(1, 2), (1, 3)]
     assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_with_a_common_pair_in_different_places_do_not_meet(spark):
+    random.seed(3)
+    fresh = lambda n: [f"w{random.choice('abcdefghij')}{''.join(random.choices('klmnopqrst', k=9))}" for _ in range(n)]
+    near = fresh(20)
+    rows = [["rare", "pair", *fresh(28)], [*fresh(28), "rare", "pair"], ["rare", "pair", *fresh(8)], near, [*near[:9], "changed", *near[10:]]]
+    docs = spark.createDataFrame([(" ".join(r),) for r in rows for _ in range(2)], "text string").selectExpr("cast(text as binary) as text")
+    met = {(r.ref, r.hub) for r in lines.shared_blocks(docs).collect()}
+    refs = lines.line_refs(lines.line_keys(split(*(" ".join(r) for r in rows[3:])))).tolist()
+    assert met == {(max(refs), min(refs))}
+
+
+def test_similar_lines_stay_together_whatever_else_is_in_their_block():
+    random.seed(5)
+    none = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    for size in [*range(6, 60)] * 4:
+        line = [random.choice("abcdefghijklmnopqrstuvwxyz") * random.randrange(1, 9) for _ in range(size)]
+        near = list(line)
+        while True:
+            at, last = random.randrange(len(near)), list(near)
+            near[at : at + random.randrange(2)] = random.choice([[], ["new"], ["the"]])
+            if len(near) < lines.LEAST_WORDS or not lines.similar(line, near):
+                break
+        others = [" ".join(random.sample(line, len(line))) for _ in range(5)]
+        found = split(" ".join(line), " ".join(last), *others)
+        hashes, owners, heads = lines.placed_blocks(found, none)
+        pairs = slice(len(hashes) - 4 * len(found.sizes))
+        hashes, owners, heads = hashes[pairs], owners[pairs], heads[pairs]
+        tails = found.sizes[owners] - heads
+        rows, groups = lines.neighbours(hashes, owners, heads, tails)
+        one, other, dense = lines.close_pairs(lines._runs(groups), owners[rows], heads[rows], tails[rows])
+        met = set(zip(owners[rows[one]].tolist(), owners[rows[other]].tolist()))
+        assert line == last or (0, 1) in met
+
+
+def test_groups_of_many_close_lines_are_not_listed_as_pairs():
+    groups, refs, places = np.repeat([0, 1], [40, 3]), np.arange(43), np.full(43, 10)
+    one, other, dense = lines.close_pairs(groups, refs, places, places)
+    assert sorted(zip(one.tolist(), other.tolist())) == [(40, 41), (40, 42), (41, 42)] and dense.tolist() == [True] * 40 + [False] * 3
+
+
+def test_documents_stay_in_place_when_lines_are_looked_up(spark):
+    rows = [(i, i * 7919 - 50, f"First line {i}\n\nthe third, of {i}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text_id long, text string").selectExpr("doc_id", "text_id", "cast(text as binary) as text")
+    places = docs.where("doc_id % 10 = 3").selectExpr("doc_id", "text_id", "2 as line")
+    found = lines.texts_at(places, docs)
+    assert {(i, 7919 * i - 50, 2, f"the third of {i}".encode()) for i in range(3, 50, 10)} <= {(r.doc_id, r.text_id, r.line, bytes(r.words)) for r in found.collect()}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
