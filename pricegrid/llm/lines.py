@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.links import components, with_totals
 from pricegrid.llm.words import LOWER, map_rows, mix, word_hashes
-from pricegrid.session import ship_package
+from pricegrid.session import ship_package, small_batches
 from pricegrid.sources.staging import free_exchanges, stage
 from pricegrid.sources.tables import read_table
 
@@ -48,7 +48,9 @@ PARITIES = ("odd_0", "odd_1", "odd_2", "odd_3")
 #: Words that occur so often in the corpus are common; at most so many are listed, which only orders word pairs by how rare they are.
 OFTEN, COMMON = 100, 200_000
 #: Blocks are exchanged in so many parts per million documents, at least ``LEAST_PARTS``.
-PARTS_PER_MILLION, LEAST_PARTS = 512, 16
+PARTS_PER_MILLION, LEAST_PARTS = 1024, 16
+#: Texts and packed blocks handed to a Python worker at once.
+BATCH_ROWS = 512
 #: Lines that meet in a block are listed as pairs, if these are no more than so many for each line and the lines no more than
 #: ``SEARCHED``.  Otherwise all are first compared with one of them.
 PAIRED, SEARCHED = 8, 4096
@@ -615,7 +617,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Null and empty texts and rows without ``doc_id`` stay as they are.  Equal rows count as one document.
     """
     names = [c for c in docs.columns if c not in ("repeats", "n_lines", "n_removed", "text_id")]
-    joined = docs.select(*names, F.xxhash64("text").alias("text_id")).join(repeated_lines(docs), ["doc_id", "text_id"], "left").withColumn("n_lines", F.split("text", "\n", -1))
+    with small_batches(docs.sparkSession, BATCH_ROWS):
+        repeats = repeated_lines(docs)
+    joined = docs.select(*names, F.xxhash64("text").alias("text_id")).join(repeats, ["doc_id", "text_id"], "left").withColumn("n_lines", F.split("text", "\n", -1))
     # The lines between one repeat and the next, so that long texts take one pass.
     starts = F.concat(F.array(F.lit(0)), F.transform("repeats", lambda at: at + 1))
     ends = F.concat("repeats", F.array(F.size("n_lines")))

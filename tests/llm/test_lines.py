@@ -3,11 +3,13 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pricegrid.llm import lines
 from pricegrid.llm.words import run_hashes
+from pricegrid.session import small_batches
 from pricegrid.sources.staging import stage
 
 words = st.lists(st.sampled_from("abc"), max_size=12)
@@ -264,3 +266,12 @@ def test_documents_stay_in_place_when_lines_are_looked_up(spark):
     found = lines.texts_at(places, docs)
     assert {(i, 7919 * i - 50, 2, f"the third of {i}".encode()) for i in range(3, 50, 10)} <= {(r.doc_id, r.text_id, r.line, bytes(r.words)) for r in found.collect()}
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_python_workers_get_few_texts_at_once(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = lambda batches: (pa.record_batch([pa.array([b.num_rows])], names=["n"]) for b in batches)
+    with small_batches(spark, 7):
+        assert {r.n for r in spark.range(0, 21, 1, 1).mapInArrow(sizes, "n long").collect()} == {7}
+    assert spark.conf.get(name) == before
