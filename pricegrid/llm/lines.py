@@ -354,6 +354,21 @@ def close_pairs(groups: np.ndarray, refs: np.ndarray, heads: np.ndarray, tails:
     return np.where(swap, other, one), np.where(swap, one, other), dense[groups]
 
 
+def central(groups: np.ndarray, refs: np.ndarray, places: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For each row the hub of its group: the smallest ref in the place where the most ``lines`` of the group have their block.
+
+    Lines cut short or much edited have it elsewhere.  They are similar to few others, and with one of them as hub nearly all pairs would be left to compare.
+    ``groups`` counts from 0, in order.
+    """
+    if not len(groups):
+        return refs
+    order = np.lexsort((refs, places, groups))
+    spots = np.flatnonzero(np.diff(_runs(groups[order], places[order]), prepend=-1))
+    held, of = np.add.reduceat(lines[order], spots), groups[order[spots]]
+    fullest = np.lexsort((-held, of))
+    return refs[order[spots[fullest[np.flatnonzero(np.diff(of, prepend=-1))]]]][groups]
+
+
 def squeezed(ascending: np.ndarray) -> bytes:
     """Ascending 32-bit numbers as the steps between them, all first bytes before all second ones, which compresses well."""
     return by_bytes(np.diff(ascending.astype(np.uint32), prepend=np.uint32(0)))
@@ -446,8 +461,7 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
             rows, groups = rows[large], groups[large]
             order = np.lexsort((refs[rows], groups))
             rows, groups = rows[order], groups[order]
-            firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-            hubs = np.repeat(refs[rows[firsts]], np.diff(firsts, append=len(rows)))
+            hubs = central(_runs(groups), refs[rows], heads[rows] << 32 | tails[rows], np.where(several[rows], PAIRED + 1, 1))
             new = np.diff(_runs(groups, refs[rows]), prepend=-1) > 0
             yield listed(found[rows[new]], refs[rows[new]], hubs[new], np.ones(new.sum(), bool))
 
@@ -497,10 +511,14 @@ def similar(a: list, b: list) -> bool:
 
 
 def may_be_similar(a: Column, b: Column) -> Column:
-    """Whether the ``form`` of two lines allows them to be similar: an edit changes the parity of two words at most."""
+    """Whether the ``form`` of two lines allows them to be similar.
+
+    A replaced word changes the parity of two words at most, an added or missing one that of one; the sizes tell how many of these there are at least.
+    """
     most = F.floor(F.greatest(a["size"], b["size"]) * (1 - SIMILAR) + 1e-9)
     changed = sum((F.bit_count(a[c].bitwiseXOR(b[c])) for c in PARITIES), F.lit(0))
-    return (F.abs(a["size"] - b["size"]) <= most) & (changed <= 2 * most)
+    apart = F.abs(a["size"] - b["size"])
+    return (apart <= most) & (changed + apart <= 2 * most)
 
 
 def texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:

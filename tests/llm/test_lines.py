@@ -275,3 +275,22 @@ def test_python_workers_get_few_texts_at_once(spark):
     with small_batches(spark, 7):
         assert {r.n for r in spark.range(0, 21, 1, 1).mapInArrow(sizes, "n long").collect()} == {7}
     assert spark.conf.get(name) == before
+
+
+def test_hubs_stand_where_most_lines_have_their_block():
+    groups, refs = np.array([0, 0, 0, 0, 1, 1, 1]), np.array([1, 2, 3, 4, 1, 5, 6])
+    places, several = np.array([7, 9, 9, 9, 3, 3, 4]), np.array([1, 1, 1, 1, 1, 1, 9])
+    assert lines.central(groups, refs, places, several).tolist() == [2, 2, 2, 2, 6, 6, 6]
+
+
+def test_lines_cut_short_leave_few_pairs_to_compare(spark):
+    random.seed(9)
+    fresh = lambda n: ["".join(random.choices("abcdefghij", k=9)) for _ in range(n)]
+    form = lambda words: lines.parities(split(" ".join(words))).view(np.int64)[0].tolist()
+    whole = fresh(80)
+    short = [*fresh(4), *whole[4:66]]
+    # Fourteen words are missing and four replaced, two more than allowed.
+    assert not lines.similar([w.encode() for w in whole], [w.encode() for w in short])
+    rows = [(1, i, 9, i, (len(w), *form(w))) for i, w in enumerate([whole, short, ["new", *whole[1:]]])]
+    kinds = "block long, ref long, hub long, group long, form struct<size int, odd_0 long, odd_1 long, odd_2 long, odd_3 long>"
+    assert list(map(tuple, lines.pairs_apart(spark.createDataFrame(rows, kinds)).collect())) == [(0, 2)]
