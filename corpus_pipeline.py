@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrid.llm import contamination, lines, ngrams, pieces, quality
+from pricegrid.session import small_batches
 from pricegrid.sources.staging import free_exchanges, stage
 from pricegrid.sources.tables import read_table
 
@@ -53,6 +54,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pieces.encode_texts(docs, pieces.default_model())
 
 
+#: Rows handed to a Python worker at once.
+BATCH_ROWS = 512
+
 STAGES = [
     ("quality rules", keep_good_quality),
     ("line deduplication", drop_repeated_lines),
@@ -66,6 +70,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_table(spark, data_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, data_dir), "corpus")
+        with small_batches(spark, BATCH_ROWS):
+            docs = stage(step(spark, docs, data_dir), "corpus")
         free_exchanges(spark)
     return docs

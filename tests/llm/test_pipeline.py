@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
@@ -47,3 +48,10 @@ def test_empty_tables_pass_every_stage(spark, corpus):
     root = corpus[0]
     for _, step in corpus_pipeline.STAGES[:4]:
         assert step(spark, spark.read.parquet(f"{root}/documents.parquet").limit(0), root).count() == 0
+
+
+def test_python_workers_of_every_stage_get_few_rows_at_once(spark, corpus, monkeypatch):
+    sizes = lambda batches: (pa.record_batch([pa.array([b.num_rows])], names=["n"]) for b in batches)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, root: spark.range(0, 2000, 1, 1).mapInArrow(sizes, "n long"))])
+    found = [r.n for r in corpus_pipeline.run(spark, corpus[0]).collect()]
+    assert sum(found) == 2000 and max(found) <= 512
